@@ -14,7 +14,7 @@ from millrace.operators.sessions import sessionize
 from millrace.operators.sketches import heavy_hitters
 from millrace.functions.routing import OTHER_PROVINCE, PROVINCE_PREFIXES
 from millrace.plans import feeds
-from millrace.plans.ingest import redelivered_in
+from millrace.plans.ingest import FLOW_CTE, redelivered_in
 from millrace.session import cut_lineage
 from millrace.sources.lines import read_landed_lines
 from millrace.sources.rules import FLOW_COLUMNS, parse_flow, valid_rows
@@ -264,3 +264,101 @@ def sample_flow_lines(spark: SparkSession, base: str, fraction: float = 0.01,
         F.pmod(F.xxhash64(F.lit(seed), "file_name", "byte_offset"), F.lit(scale))
         < F.lit(int(round(fraction * scale))))
     return valid_rows(parse_flow(chosen), FLOW_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the plans above.
+_PROVINCE = ("CASE WHEN length(phone) < 3 THEN NULL WHEN substr(phone, 1, 3) = '137' THEN 0 "
+             "WHEN substr(phone, 1, 3) = '133' THEN 1 WHEN substr(phone, 1, 3) = '138' THEN 2 "
+             "WHEN substr(phone, 1, 3) = '135' THEN 3 ELSE 4 END")
+
+_FLOW = f"""{FLOW_CTE},
+flow_p AS (SELECT *, {_PROVINCE} AS province, CAST(up_flow AS BIGINT) + down_flow AS flow
+           FROM flow_valid)"""
+
+TRAFFIC_TOTALS_SQL = f"""WITH {_FLOW}
+SELECT phone, CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
+       CAST(sum(flow) AS BIGINT) AS total_flow
+FROM flow_p GROUP BY phone"""
+
+TRAFFIC_TOTALS_BY_PROVINCE_SQL = f"""WITH {_FLOW}
+SELECT phone, CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
+       CAST(sum(flow) AS BIGINT) AS total_flow, CAST(any_value(province) AS INTEGER) AS shard
+FROM flow_p WHERE province IS NOT NULL GROUP BY phone"""
+
+PROVINCE_TRAFFIC_TOTALS_SQL = f"""WITH {_FLOW}
+SELECT CAST(province AS INTEGER) AS province, count(DISTINCT phone) AS phones, count(*) AS lines,
+       CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
+       CAST(sum(flow) AS BIGINT) AS total_flow
+FROM flow_p WHERE province IS NOT NULL GROUP BY province"""
+
+TOP_PHONES_BY_TRAFFIC_SQL = f"""WITH {_FLOW},
+totals AS (SELECT phone, CAST(sum(flow) AS BIGINT) AS total_flow FROM flow_p GROUP BY phone)
+SELECT CAST(row_number() OVER (ORDER BY total_flow DESC, phone) AS INTEGER) AS rank, phone, total_flow
+FROM totals ORDER BY total_flow DESC, phone LIMIT 100"""
+
+TOP_PHONES_PER_PROVINCE_SQL = f"""WITH {_FLOW},
+totals AS (SELECT province, phone, CAST(sum(flow) AS BIGINT) AS total_flow
+           FROM flow_p WHERE province IS NOT NULL GROUP BY province, phone),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY province ORDER BY total_flow DESC, phone) AS rank
+           FROM totals)
+SELECT CAST(province AS INTEGER) AS province, CAST(rank AS INTEGER) AS rank, phone, total_flow
+FROM ranked WHERE rank <= 10"""
+
+HOURLY_TRAFFIC_PER_PROVINCE_SQL = f"""WITH {_FLOW}
+SELECT CAST(province AS INTEGER) AS province, date_trunc('hour', event_time) AS hour, count(*) AS lines,
+       CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow
+FROM flow_p WHERE province IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2"""
+
+DAILY_TRAFFIC_ROLLUP_SQL = f"""WITH {_FLOW},
+days AS (SELECT province, CAST(event_time AS DATE) AS day, flow FROM flow_p WHERE province IS NOT NULL)
+SELECT CAST(grouping(province) + grouping(day) AS INTEGER) AS level, CAST(province AS INTEGER) AS province, day,
+       count(*) AS lines, CAST(sum(flow) AS BIGINT) AS total_flow
+FROM days GROUP BY ROLLUP (province, day)"""
+
+PHONE_SESSIONS_SQL = f"""WITH {_FLOW},
+timed AS (SELECT phone, event_time, flow FROM flow_p WHERE event_time IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                   OR event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+  FROM timed WINDOW w AS (PARTITION BY phone ORDER BY event_time)),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY phone ORDER BY event_time, new DESC
+                                      ROWS UNBOUNDED PRECEDING) AS sid FROM marked)
+SELECT phone, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS lines,
+       CAST(sum(flow) AS BIGINT) AS total_flow
+FROM numbered GROUP BY phone, sid"""
+
+PHONE_DAILY_SPIKES_SQL = f"""WITH {_FLOW},
+daily AS (SELECT phone, CAST(event_time AS DATE) AS day, CAST(sum(flow) AS BIGINT) AS day_total
+          FROM flow_p WHERE event_time IS NOT NULL GROUP BY 1, 2),
+medians AS (SELECT phone, median(day_total) AS median FROM daily GROUP BY phone HAVING count(*) >= 7)
+SELECT d.phone, day, day_total, CAST(median AS DOUBLE) AS median
+FROM daily d JOIN medians m ON d.phone = m.phone WHERE median > 0 AND day_total > 5 * median"""
+
+FLOW_LATENESS_PROFILE_SQL = f"""WITH {_FLOW},
+delays AS (SELECT CAST(landed_at AS DATE) AS landing_day,
+                  date_diff('second', event_time, landed_at) AS d
+           FROM flow_p WHERE event_time IS NOT NULL)
+SELECT landing_day, CASE WHEN d >= 259200 THEN '3d_or_more' WHEN d >= 86400 THEN '1d_to_3d'
+                         WHEN d >= 21600 THEN '6h_to_24h' WHEN d >= 3600 THEN '1h_to_6h'
+                         ELSE 'under_1h' END AS bucket, count(*) AS lines
+FROM delays GROUP BY 1, 2"""
+
+NONSTANDARD_PHONES_SQL = f"""WITH {_FLOW}
+SELECT phone, count(*) AS lines, min(landed_at) AS first_landed
+FROM flow_p WHERE NOT regexp_full_match(phone, '[0-9]{{11}}') GROUP BY phone"""
+
+PHONE_ACTIVITY_SPAN_SQL = f"""WITH {_FLOW}
+SELECT phone, count(*) AS lines, count(event_time) AS timed_lines, min(event_time) AS first_seen,
+       max(event_time) AS last_seen, count(DISTINCT CAST(event_time AS DATE)) AS active_days
+FROM flow_p GROUP BY phone"""
+
+TRAFFIC_TOTALS_WITHOUT_RESENDS_SQL = f"""WITH {_FLOW},
+pairs AS (SELECT DISTINCT file_name, landed_at, byte_offset, line FROM flow_log),
+files AS (SELECT file_name, max(landed_at) AS landed_at,
+                 list_sort(list(byte_offset::VARCHAR || ':' || line)) AS content
+          FROM pairs GROUP BY file_name),
+copies AS (SELECT a.file_name FROM files a JOIN files b ON a.content = b.content
+           WHERE (b.landed_at, b.file_name) < (a.landed_at, a.file_name))
+SELECT phone, CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
+       CAST(sum(flow) AS BIGINT) AS total_flow
+FROM flow_p WHERE file_name NOT IN (SELECT file_name FROM copies) GROUP BY phone"""

@@ -31,19 +31,19 @@ def build_session(app_name: str = "millrace", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job state.
 
-    Jobs that cut lineage or keep state write below this folder, which on a
-    cluster must be shared storage every executor can reach. The setting is read
-    from the session; callers that run without one (tests, local runs) set it
-    before building their session.
+    Jobs that cut lineage or keep state (streams, stored tables) write below
+    this folder, which on a cluster must be shared storage every executor can
+    reach. It is ``spark.checkpoint.dir`` from the session; when that is unset,
+    the context's checkpoint folder, and failing that a ``_checkpoints``
+    folder inside the SQL warehouse, which is shared storage as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example hdfs:///tmp/millrace-checkpoints)")
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
