@@ -1,0 +1,18 @@
+"""Job output writers."""
+
+from millrace.sinks.output import (
+    QUARANTINE_FOLDER,
+    guard_paths,
+    qualified,
+    read_archive,
+    write_archive,
+    write_by_key,
+    write_quarantine,
+    write_sorted_shards,
+    write_text_report,
+)
+
+__all__ = [
+    "QUARANTINE_FOLDER", "guard_paths", "qualified", "read_archive", "write_archive",
+    "write_by_key", "write_quarantine", "write_sorted_shards", "write_text_report",
+]
