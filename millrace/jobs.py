@@ -41,6 +41,7 @@ from millrace.sources.rules import (
     parse_flow,
     parse_shop,
     products_of,
+    reject,
     sales_of,
     valid_rows,
 )
@@ -102,9 +103,7 @@ def traffic_totals_by_province_job(spark: SparkSession, input_path: str,
     """
     guard_paths(spark, [input_path], output_path)
     parsed = parse_flow(read_lines(spark, input_path))
-    short = F.col("reason").isNull() & (F.length("phone") < 3)
-    parsed = parsed.withColumn(
-        "reason", F.when(short, F.lit("phone shorter than 3 characters")).otherwise(F.col("reason")))
+    parsed = reject(parsed, F.length("phone") < 3, "phone shorter than 3 characters")
     totals = route_by_prefix(phone_totals(valid_rows(parsed, FLOW_COLUMNS)), "phone",
                              PROVINCE_PREFIXES, 3, OTHER_PROVINCE, "shard")
     write_sorted_shards(totals, output_path, "shard", ["phone"], _flow_line(), PROVINCE_SHARDS)
@@ -152,7 +151,8 @@ def enrich_orders_job(spark: SparkSession, input_path: str, output_path: str,
     enriched = enrich(sales_of(shop), products_of(shop)).select(*ENRICHED_COLUMNS)
     line = F.format_string(SALE_LINE, "order_id", "order_date", "product_id", "quantity",
                            "product_name", "category_id", "price")
-    write_text_report(enriched, output_path, line, order_by=["product_id"])
+    write_text_report(enriched, output_path, line,
+                      order_by=["product_id", "order_id", "order_date", "quantity"])
     write_quarantine(invalid_rows(parsed), output_path)
     return enriched
 

@@ -1,16 +1,20 @@
 """Parsing rules of the four line feeds.
 
 Each ``parse_*`` function takes a line DataFrame (``file_name, byte_offset,
-landed_at, line``) and returns it with typed columns and a ``reason`` column:
-null for a valid line, otherwise a short label naming the rule the line broke.
-Validity is decided in a filter on ``reason``, so a bad value cannot slip
-through because the optimizer pruned an unused cast.
+landed_at, line``) and returns it with typed columns, a ``reason_code`` (0 for
+a valid line, otherwise the number of the first rule it broke) and ``reason``,
+a short label for that rule (null when valid). Validity is decided in a filter
+on the code, so a bad value cannot slip through because the optimizer pruned
+an unused cast.
 
 ``valid_*`` keeps valid lines once per ``(file_name, byte_offset)``: a landed
 table may hold exact repeated rows, while equal text at another position or in
-another file is another line. Parsing, filtering and projecting happen before
-the de-duplicating shuffle, so that shuffle carries only the typed columns and
-never the raw line (which may be thousands of characters of junk).
+another file is another line. Repeated rows are exact copies, so grouping on
+the typed columns with ``max(reason_code)`` removes them with a hash
+aggregation, and the validity filter on that aggregate's result cannot be
+pushed back into the parse (where it would re-run the field split once per
+rule). The typed columns are projected before the de-duplicating shuffle, so it
+never carries the raw line (which may be thousands of characters of junk).
 """
 
 from __future__ import annotations
@@ -46,12 +50,28 @@ SHOP_COLUMNS = ["side"] + ORIGIN + [
 SALES_FILE_PREFIX = "order"
 
 
-def _reason(*rules: tuple[Column, str]) -> Column:
-    """First failing rule's label, or null when every rule holds."""
-    expr = None
-    for failed, label in rules:
-        expr = F.when(failed, F.lit(label)) if expr is None else expr.when(failed, F.lit(label))
-    return expr
+def _reason(*rules: tuple[Column, str]) -> tuple[Column, Column]:
+    """(code, label) of the first failing rule; (0, null) when every rule holds."""
+    code, label = None, None
+    for number, (failed, text) in enumerate(rules, start=1):
+        if code is None:
+            code, label = F.when(failed, F.lit(number)), F.when(failed, F.lit(text))
+        else:
+            code, label = code.when(failed, F.lit(number)), label.when(failed, F.lit(text))
+    return code.otherwise(F.lit(0)), label
+
+
+def _with_reason(parts: DataFrame, columns: list, rules: list[tuple[Column, str]]) -> DataFrame:
+    """Project the typed ``columns`` and the verdict of ``rules`` in one pass."""
+    code, label = _reason(*rules)
+    return parts.select(*columns, code.alias("reason_code"), label.alias("reason"))
+
+
+def reject(parsed: DataFrame, failed: Column, label: str, code: int = 100) -> DataFrame:
+    """Mark lines that are valid so far but fail an extra rule of a job."""
+    newly = (F.col("reason_code") == 0) & failed
+    return (parsed.withColumn("reason", F.when(newly, F.lit(label)).otherwise(F.col("reason")))
+            .withColumn("reason_code", F.when(newly, F.lit(code)).otherwise(F.col("reason_code"))))
 
 
 def parse_flow(lines: DataFrame) -> DataFrame:
@@ -65,20 +85,18 @@ def parse_flow(lines: DataFrame) -> DataFrame:
     parts = lines.withColumn("_body", body).withColumn("_f", split_whitespace(F.col("_body")))
     f = F.col("_f")
     up, down = field(f, 2), field(f, 3)
-    reason = _reason(
-        (F.col("_body") == "", "blank line"),
-        (F.size(f) < 3, "fewer than 3 fields"),
-        (~is_int32_text(up), "up_flow is not a 32-bit integer"),
-        (~is_int32_text(down), "down_flow is not a 32-bit integer"),
-    )
-    return parts.select(
+    return _with_reason(parts, [
         *ORIGIN, "line",
         field(f, 1).alias("phone"),
         up.try_cast("int").alias("up_flow"),
         down.try_cast("int").alias("down_flow"),
         local_datetime(field(f, 4)).alias("event_time"),
-        reason.alias("reason"),
-    )
+    ], [
+        (F.col("_body") == "", "blank line"),
+        (F.size(f) < 3, "fewer than 3 fields"),
+        (~is_int32_text(up), "up_flow is not a 32-bit integer"),
+        (~is_int32_text(down), "down_flow is not a 32-bit integer"),
+    ])
 
 
 def parse_access(lines: DataFrame) -> DataFrame:
@@ -86,17 +104,15 @@ def parse_access(lines: DataFrame) -> DataFrame:
     body = strict_trim(strip_bom(F.col("line")))
     parts = lines.withColumn("_body", body).withColumn("_f", split_whitespace(F.col("_body")))
     f = F.col("_f")
-    reason = _reason(
-        (F.col("_body") == "", "blank line"),
-        (F.size(f) < 2, "fewer than 2 fields"),
-    )
-    return parts.select(
+    return _with_reason(parts, [
         *ORIGIN, "line",
         field(f, 1).alias("ip"),
         field(f, 2).alias("country"),
         local_datetime(field(f, 3)).alias("event_time"),
-        reason.alias("reason"),
-    )
+    ], [
+        (F.col("_body") == "", "blank line"),
+        (F.size(f) < 2, "fewer than 2 fields"),
+    ])
 
 
 def parse_amount(lines: DataFrame) -> DataFrame:
@@ -107,19 +123,18 @@ def parse_amount(lines: DataFrame) -> DataFrame:
     """
     parts = lines.withColumn("_f", split_keep_inner(F.col("line"), ","))
     f = F.col("_f")
-    amount_text = strict_trim(field(f, 3))
-    reason = _reason(
-        (F.col("line") == "", "blank line"),
-        (F.size(f) < 3, "fewer than 3 fields"),
-        (~is_double_text(amount_text), "amount is not a number"),
-    )
-    return parts.select(
+    parts = parts.withColumn("_amount", strict_trim(field(f, 3)))
+    amount_text = F.col("_amount")
+    return _with_reason(parts, [
         *ORIGIN, "line",
         field(f, 1).alias("order_id"),
         field(f, 2).alias("product_id"),
         amount_text.try_cast("double").alias("amount"),
-        reason.alias("reason"),
-    )
+    ], [
+        (F.col("line") == "", "blank line"),
+        (F.size(f) < 3, "fewer than 3 fields"),
+        (~is_double_text(amount_text), "amount is not a number"),
+    ])
 
 
 def parse_shop(lines: DataFrame, sales_prefix: str = SALES_FILE_PREFIX,
@@ -141,15 +156,7 @@ def parse_shop(lines: DataFrame, sales_prefix: str = SALES_FILE_PREFIX,
     parts = lines.withColumn("_sale", is_sale).withColumn("_body", body).withColumn("_f", fields)
     f = F.col("_f")
     sale = F.col("_sale")
-    reason = _reason(
-        (F.col("_body") == "", "blank line"),
-        (F.size(f) < 4, "fewer than 4 fields"),
-        (sale & ~is_int32_text(field(f, 1)), "order_id is not a 32-bit integer"),
-        (sale & ~is_int32_text(field(f, 4)), "quantity is not a 32-bit integer"),
-        (~sale & ~is_int32_text(field(f, 3)), "category_id is not a 32-bit integer"),
-        (~sale & ~is_decimal_text(field(f, 4)), "price is not a decimal number"),
-    )
-    return parts.select(
+    return _with_reason(parts, [
         F.when(sale, F.lit("sale")).otherwise(F.lit("product")).alias("side"),
         *ORIGIN, "line",
         F.when(sale, field(f, 1).try_cast("int")).alias("order_id"),
@@ -159,20 +166,30 @@ def parse_shop(lines: DataFrame, sales_prefix: str = SALES_FILE_PREFIX,
         F.when(~sale, field(f, 2)).alias("product_name"),
         F.when(~sale, field(f, 3).try_cast("int")).alias("category_id"),
         F.when(~sale, field(f, 4).try_cast("float")).alias("price"),
-        reason.alias("reason"),
-    )
+    ], [
+        (F.col("_body") == "", "blank line"),
+        (F.size(f) < 4, "fewer than 4 fields"),
+        (sale & ~is_int32_text(field(f, 1)), "order_id is not a 32-bit integer"),
+        (sale & ~is_int32_text(field(f, 4)), "quantity is not a 32-bit integer"),
+        (~sale & ~is_int32_text(field(f, 3)), "category_id is not a 32-bit integer"),
+        (~sale & ~is_decimal_text(field(f, 4)), "price is not a decimal number"),
+    ])
 
 
 def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    """Valid lines, projected to ``columns``, once per (file_name, byte_offset)."""
-    return parsed.where(F.col("reason").isNull()).select(*columns).dropDuplicates(LINE_KEY)
+    """Valid lines, projected to ``columns``, once per (file_name, byte_offset).
+
+    ``columns`` must include ``file_name`` and ``byte_offset``.
+    """
+    once = parsed.groupBy(*columns).agg(F.max("reason_code").alias("_code"))
+    return once.where(F.col("_code") == 0).select(*columns)
 
 
 def invalid_rows(parsed: DataFrame) -> DataFrame:
     """Lines that break a rule: ``file_name, byte_offset, line, reason``, once each."""
-    return (parsed.where(F.col("reason").isNotNull())
-            .select("file_name", "byte_offset", "line", "reason")
-            .dropDuplicates(LINE_KEY))
+    once = parsed.groupBy("file_name", "byte_offset", "line", "reason").agg(
+        F.max("reason_code").alias("_code"))
+    return once.where(F.col("_code") > 0).select("file_name", "byte_offset", "line", "reason")
 
 
 def valid_flow(lines: DataFrame) -> DataFrame:
