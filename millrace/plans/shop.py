@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.graph import connected_components, star_edges
 from millrace.operators.join import greatest_per_key, lookup_join
 from millrace.operators.rank import top_n_per_group
+from millrace.operators.text_model import predict_text_classifier, train_text_classifier
 from millrace.plans import feeds
 from millrace.plans.ingest import SHOP_CTE
+from millrace.session import cut_lineage
 
 PRODUCT_VALUES = ["product_name", "category_id", "price"]
 SALE_COLUMNS = ["order_id", "order_date", "product_id", "quantity"]
@@ -217,3 +220,52 @@ ORDER_BASKETS_SQL = f"""WITH {SHOP_CTE}
 SELECT order_id, count(*) AS lines, list_sort(list(DISTINCT product_id)) AS products,
        CAST(sum(quantity) AS BIGINT) AS quantity, min(order_date) AS first_date
 FROM sales_valid GROUP BY order_id"""
+
+
+def order_product_components(spark: SparkSession, base: str) -> DataFrame:
+    """Products grouped into clusters linked by shared sales orders.
+
+    Each order links its products to the order's smallest product (a star,
+    not all pairs); connected components then label every product with the
+    smallest product id of its cluster, and the cluster size is counted.
+    """
+    pairs = feeds.sales(spark, base).select("order_id", "product_id")
+    nodes = pairs.select(F.col("product_id").alias("node")).distinct()
+    edges = star_edges(pairs, "order_id", "product_id")
+    labels = connected_components(nodes, edges, cut_lineage)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select(
+        F.col("node").alias("product_id"), F.col("label").alias("component"), "size")
+
+
+ORDER_PRODUCT_COMPONENTS_SQL = f"""WITH RECURSIVE {SHOP_CTE},
+pairs AS (SELECT DISTINCT order_id, product_id FROM sales_valid),
+edges AS (SELECT a.product_id AS src, b.product_id AS dst FROM pairs a JOIN pairs b
+          ON a.order_id = b.order_id),
+reach(src, dst) AS (SELECT src, dst FROM edges
+                    UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+comp AS (SELECT src AS product_id, min(dst) AS component FROM reach GROUP BY src)
+SELECT product_id, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""
+
+
+def product_catalog_view(spark: SparkSession, base: str) -> DataFrame:
+    """One row per listed product: the greatest (name, category, price) line."""
+    return greatest_per_key(feeds.products(spark, base), "product_id", PRODUCT_VALUES)
+
+
+def category_from_product_name(spark: SparkSession, base: str, holdout_modulus: int = 5) -> DataFrame:
+    """Predict product categories from names for held-out products.
+
+    Products whose id digits form a number divisible by ``holdout_modulus``
+    are held out; the rest train a naive Bayes model on the product name
+    alone. Returns ``product_id`` and ``predicted_category`` per held-out
+    product.
+    """
+    catalog = product_catalog_view(spark, base)
+    digits = F.regexp_replace("product_id", "[^0-9]", "")
+    held = F.when(digits != "", F.pmod(digits.cast("decimal(38,0)"), F.lit(holdout_modulus)) == 0)
+    catalog = cut_lineage(catalog.withColumn("held_out", F.coalesce(held, F.lit(False))))
+    train = catalog.where(~F.col("held_out") & F.col("category_id").isNotNull())
+    model = train_text_classifier(train, "product_name", "category_id")
+    scored = predict_text_classifier(model, catalog.where("held_out"), "product_name")
+    return scored.select("product_id", F.col("prediction").alias("predicted_category"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every millrace session wants: adaptive execution re-plans shuffles at
@@ -58,7 +59,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
 
     Used by iterative algorithms so that a lost executor recomputes from the
-    last checkpoint rather than from the first iteration.
+    last checkpoint rather than from the first iteration. Writing a checkpoint
+    evaluates the plan a second time unless it is cached, so the frame is held
+    in executor memory (spilling to disk) only until the checkpoint is written.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
