@@ -1,0 +1,30 @@
+"""Structured Streaming jobs that keep results current as files land."""
+
+from millrace.streaming.jobs import (
+    current_country_counts,
+    current_enriched_orders,
+    current_flow_quarantine,
+    current_hourly_traffic,
+    current_order_max_amount,
+    current_phone_sessions,
+    current_traffic_totals,
+    dropped_late_lines,
+    landed_lines,
+    run_into_table,
+    stream_country_counts,
+    stream_enrich_orders,
+    stream_flow_quarantine,
+    stream_hourly_traffic_watermark,
+    stream_order_max_amount,
+    stream_phone_sessions,
+    stream_traffic_totals,
+)
+
+__all__ = [
+    "current_country_counts", "current_enriched_orders", "current_flow_quarantine",
+    "current_hourly_traffic", "current_order_max_amount", "current_phone_sessions",
+    "current_traffic_totals", "dropped_late_lines", "landed_lines", "run_into_table",
+    "stream_country_counts", "stream_enrich_orders", "stream_flow_quarantine",
+    "stream_hourly_traffic_watermark", "stream_order_max_amount", "stream_phone_sessions",
+    "stream_traffic_totals",
+]
