@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions.routing import OTHER_PROVINCE, PROVINCE_PREFIXES
 from millrace.operators.aggregate import count_by_key, key_occurrences
 from millrace.operators.route import route_by_prefix
-from millrace.plans.files import visible_files
+from millrace.plans.files import ARCHIVE_LIMIT, sized_archive_layout, visible_files
 from millrace.plans.orders import max_amount_per_order
 from millrace.plans.shop import ENRICHED_COLUMNS, enrich
 from millrace.plans.traffic import phone_totals
@@ -25,6 +25,7 @@ from millrace.sinks.output import (
     write_archive,
     write_by_key,
     write_quarantine,
+    write_sized_archives,
     write_sorted_shards,
     write_text_report,
 )
@@ -138,6 +139,16 @@ def compact_small_files_job(spark: SparkSession, input_path: str, output_path: s
     return files
 
 
+def compact_to_sized_archives_job(spark: SparkSession, input_path: str, output_path: str,
+                                  limit: int = ARCHIVE_LIMIT) -> DataFrame:
+    """Pack the visible files of a folder into numbered archives of at most ``limit`` bytes."""
+    guard_paths(spark, [input_path], output_path)
+    files = visible_files(read_files(spark, input_path))
+    layout = sized_archive_layout(files, limit)
+    write_sized_archives(files, layout, output_path)
+    return layout
+
+
 def enrich_orders_job(spark: SparkSession, input_path: str, output_path: str,
                       delimiter: str = "\t") -> DataFrame:
     """Sales of a mixed folder joined to product details, one report by product id.
@@ -164,5 +175,6 @@ JOBS = {
     "traffic_totals_by_province": traffic_totals_by_province_job,
     "order_max_amount": order_max_amount_job,
     "compact_small_files": compact_small_files_job,
+    "compact_to_sized_archives": compact_to_sized_archives_job,
     "enrich_orders": enrich_orders_job,
 }
