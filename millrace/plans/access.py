@@ -75,14 +75,14 @@ def country_share(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_country_counts(spark: SparkSession, base: str) -> DataFrame:
     """Access lines per country and event day; lines without a time left out."""
-    access = feeds.access(spark, base).where(F.col("event_time").isNotNull())
+    access = feeds.access(spark, base, keep=F.col("event_time").isNotNull())
     return access.groupBy("country", day_of(F.col("event_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("lines"))
 
 
 def new_ips_per_day(spark: SparkSession, base: str) -> DataFrame:
     """IPs seen for the first time on each day, beside that day's line count."""
-    timed = feeds.access(spark, base).where(F.col("event_time").isNotNull()).select(
+    timed = feeds.access(spark, base, keep=F.col("event_time").isNotNull()).select(
         "ip", day_of(F.col("event_time")).alias("day"))
     first_days = (timed.groupBy("ip").agg(F.min("day").alias("day"))
                   .groupBy("day").agg(F.count(F.lit(1)).alias("new_ips")))

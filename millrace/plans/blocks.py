@@ -17,7 +17,7 @@ from millrace.operators.rank import top_per_group
 from millrace.plans import feeds
 from millrace.plans.files import described, visible_files
 from millrace.plans.ingest import AMOUNT_CTE, FLOW_CTE
-from millrace.plans.traffic import phone_totals, totals_by_province
+from millrace.plans.traffic import phone_totals, routable, totals_by_province
 from millrace.session import scratch_path
 from millrace.sinks.output import (
     read_archive,
@@ -110,7 +110,7 @@ def province_shard_outputs(spark: SparkSession, base: str) -> DataFrame:
     """Per-phone totals written to five sorted shard folders, read back with the folder."""
     out = scratch_path(spark, "shards")
     line = F.format_string(FLOW_LINE, "phone", "up_flow", "down_flow", "total_flow")
-    write_sorted_shards(totals_by_province(feeds.flow(spark, base)), out, "shard", ["phone"],
+    write_sorted_shards(totals_by_province(feeds.flow(spark, base, keep=routable())), out, "shard", ["phone"],
                         line, PROVINCE_SHARDS)
     return _read_back_lines(spark, out)
 

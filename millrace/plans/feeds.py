@@ -7,7 +7,7 @@ parsing rules live in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from millrace.sources.lines import read_landed_lines, read_table
 from millrace.sources.rules import (
@@ -20,19 +20,23 @@ from millrace.sources.rules import (
 )
 
 
-def flow(spark: SparkSession, base: str) -> DataFrame:
-    """Valid traffic lines: origin, phone, up_flow, down_flow, event_time."""
-    return valid_flow(read_landed_lines(spark, base, "flow_log"))
+def flow(spark: SparkSession, base: str, keep: Column | None = None) -> DataFrame:
+    """Valid traffic lines: origin, phone, up_flow, down_flow, event_time.
 
+    ``keep`` narrows the lines inside the parse (see ``valid_rows``); filter
+    typed columns through it rather than on the result.
+    """
+    return valid_flow(read_landed_lines(spark, base, "flow_log"), keep)
 
-def access(spark: SparkSession, base: str) -> DataFrame:
+
+def access(spark: SparkSession, base: str, keep: Column | None = None) -> DataFrame:
     """Valid access lines: origin, ip, country, event_time."""
-    return valid_access(read_landed_lines(spark, base, "access_log"))
+    return valid_access(read_landed_lines(spark, base, "access_log"), keep)
 
 
-def amounts(spark: SparkSession, base: str) -> DataFrame:
+def amounts(spark: SparkSession, base: str, keep: Column | None = None) -> DataFrame:
     """Valid order lines: origin, order_id, product_id, amount."""
-    return valid_amount(read_landed_lines(spark, base, "amount_lines"))
+    return valid_amount(read_landed_lines(spark, base, "amount_lines"), keep)
 
 
 def shop(spark: SparkSession, base: str) -> DataFrame:

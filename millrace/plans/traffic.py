@@ -29,10 +29,19 @@ def phone_totals(flow: DataFrame) -> DataFrame:
     return sum_by_key(flow, "phone", FLOWS, "total_flow").select(*TOTALS)
 
 
+def routable() -> F.Column:
+    """Lines whose phone has the three characters a province code needs."""
+    return F.length("phone") >= 3
+
+
+def timed() -> F.Column:
+    """Lines with an event time."""
+    return F.col("event_time").isNotNull()
+
+
 def with_province(flow: DataFrame) -> DataFrame:
-    """Add the province code; drop phones under three characters."""
-    return flow.withColumn("province", province_code(F.col("phone"))).where(
-        F.col("province").isNotNull())
+    """Add the province code (read ``flow`` with ``keep=routable()``)."""
+    return flow.withColumn("province", province_code(F.col("phone")))
 
 
 def traffic_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -41,19 +50,18 @@ def traffic_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def totals_by_province(flow: DataFrame) -> DataFrame:
-    """Per-phone totals with the phone's province shard; short phones dropped.
+    """Per-phone totals with the phone's province shard.
 
-    The filter on phone length runs before the aggregation, and the shard is
-    derived once per phone after it.
+    Read ``flow`` with ``keep=routable()`` so short phones are dropped inside
+    the parse; the shard is derived once per phone, after the aggregation.
     """
-    kept = flow.where(F.length("phone") >= 3)
-    return route_by_prefix(phone_totals(kept), "phone", PROVINCE_PREFIXES, 3,
+    return route_by_prefix(phone_totals(flow), "phone", PROVINCE_PREFIXES, 3,
                            OTHER_PROVINCE, "shard")
 
 
 def traffic_totals_by_province(spark: SparkSession, base: str) -> DataFrame:
     """Per-phone totals routed to five shards by the phone's three-digit prefix."""
-    return totals_by_province(feeds.flow(spark, base))
+    return totals_by_province(feeds.flow(spark, base, keep=routable()))
 
 
 def province_traffic_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -62,7 +70,7 @@ def province_traffic_totals(spark: SparkSession, base: str) -> DataFrame:
     Lines first collapse to one row per phone, so the distinct phone count is
     a plain count of the second aggregation rather than a distinct aggregate.
     """
-    flow = feeds.flow(spark, base).where(F.length("phone") >= 3)
+    flow = feeds.flow(spark, base, keep=routable())
     per_phone = flow.groupBy("phone").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("up_flow").cast("long")).alias("up_flow"),
@@ -97,7 +105,8 @@ def top_phones_by_traffic(spark: SparkSession, base: str, n: int = 100) -> DataF
 
 def top_phones_per_province(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` heaviest phones of each province, ties by phone."""
-    totals = totals_by_province(feeds.flow(spark, base)).withColumnRenamed("shard", "province")
+    totals = totals_by_province(feeds.flow(spark, base, keep=routable())).withColumnRenamed(
+        "shard", "province")
     ranked = top_n_per_group(totals, ["province"],
                              [F.col("total_flow").desc(), F.col("phone").asc()], n)
     return ranked.select("province", F.col("rank").cast("int"), "phone", "total_flow")
@@ -105,7 +114,7 @@ def top_phones_per_province(spark: SparkSession, base: str, n: int = 10) -> Data
 
 def hourly_traffic_per_province(spark: SparkSession, base: str) -> DataFrame:
     """Lines and traffic per province and event-time hour."""
-    flow = with_province(feeds.flow(spark, base)).where(F.col("event_time").isNotNull())
+    flow = with_province(feeds.flow(spark, base, keep=routable() & timed()))
     return flow.groupBy("province", hour_of(F.col("event_time")).alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("up_flow").cast("long")).alias("up_flow"),
@@ -118,7 +127,8 @@ def daily_traffic_rollup(spark: SparkSession, base: str) -> DataFrame:
     Level 0 is (province, day), where lines without an event time form their
     own null day; level 1 is per province; level 2 is the grand total.
     """
-    flow = with_province(feeds.flow(spark, base)).withColumn("day", day_of(F.col("event_time")))
+    flow = with_province(feeds.flow(spark, base, keep=routable())).withColumn(
+        "day", day_of(F.col("event_time")))
     flow = flow.withColumn("flow", F.col("up_flow").cast("long") + F.col("down_flow"))
     return flow.rollup("province", "day").agg(
         grouping_level("province", "day").alias("level"),
@@ -128,17 +138,27 @@ def daily_traffic_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def phone_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Usage sessions per phone, split at more than thirty minutes of silence."""
-    flow = feeds.flow(spark, base).withColumn(
-        "total_flow", F.col("up_flow").cast("long") + F.col("down_flow"))
-    return sessionize(flow, "phone", "event_time", SESSION_GAP_SECONDS, ["total_flow"]).select(
+    """Usage sessions per phone, split at more than thirty minutes of silence.
+
+    Lines are hash-partitioned once on (phone, event day) before
+    de-duplication; the per-timestamp aggregation and the per-day session cut
+    reuse that partitioning, so only the small per-day pieces shuffle again.
+    """
+    parsed = parse_flow(read_landed_lines(spark, base, "flow_log")).withColumn(
+        "_day", day_of(F.col("event_time")))
+    flow = valid_rows(parsed, FLOW_COLUMNS + ["_day"], keep=timed(), cluster_by=["phone", "_day"])
+    flow = flow.withColumn("total_flow", F.col("up_flow").cast("long") + F.col("down_flow"))
+    return sessionize(flow, "phone", "event_time", SESSION_GAP_SECONDS, ["total_flow"],
+                      day="_day").select(
         "phone", "session_start", "session_end", "lines", "total_flow")
 
 
 def daily_phone_totals(flow: DataFrame) -> DataFrame:
-    """Per (phone, day of event time): 64-bit sum of up plus down traffic."""
-    return (flow.where(F.col("event_time").isNotNull())
-            .groupBy("phone", day_of(F.col("event_time")).alias("day"))
+    """Per (phone, day of event time): 64-bit sum of up plus down traffic.
+
+    Read ``flow`` with ``keep=timed()``.
+    """
+    return (flow.groupBy("phone", day_of(F.col("event_time")).alias("day"))
             .agg(F.sum(F.col("up_flow").cast("long") + F.col("down_flow")).alias("day_total")))
 
 
@@ -150,7 +170,7 @@ def phone_daily_spikes(spark: SparkSession, base: str, factor: float = 5.0,
     gathers one value per active day of a phone, a group bounded by the
     calendar rather than by the number of lines.
     """
-    daily = daily_phone_totals(feeds.flow(spark, base))
+    daily = daily_phone_totals(feeds.flow(spark, base, keep=timed()))
     medians = daily.groupBy("phone").agg(
         F.count(F.lit(1)).alias("days"), F.median("day_total").alias("median"))
     medians = medians.where(F.col("days") >= min_days).drop("days")
@@ -183,7 +203,7 @@ def delay_bucket(seconds: F.Column) -> F.Column:
 
 def flow_lateness_profile(spark: SparkSession, base: str) -> DataFrame:
     """Lines per landing day and delay bucket (landing time minus event time)."""
-    flow = feeds.flow(spark, base).where(F.col("event_time").isNotNull())
+    flow = feeds.flow(spark, base, keep=timed())
     delay = seconds_between(F.col("event_time"), F.col("landed_at"))
     return flow.groupBy(day_of(F.col("landed_at")).alias("landing_day"),
                         delay_bucket(delay).alias("bucket")).agg(
@@ -195,7 +215,7 @@ STANDARD_PHONE = "^[0-9]{11}\\z"
 
 def nonstandard_phones(spark: SparkSession, base: str) -> DataFrame:
     """Phones of valid lines that are not exactly eleven ASCII digits."""
-    flow = feeds.flow(spark, base).where(~F.col("phone").rlike(STANDARD_PHONE))
+    flow = feeds.flow(spark, base, keep=~F.col("phone").rlike(STANDARD_PHONE))
     return flow.groupBy("phone").agg(
         F.count(F.lit(1)).alias("lines"), F.min("landed_at").alias("first_landed"))
 
@@ -214,7 +234,7 @@ def phone_activity_span(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_phones_per_province(spark: SparkSession, base: str) -> DataFrame:
     """HyperLogLog++ estimate (1% relative error) of distinct phones per province."""
-    flow = with_province(feeds.flow(spark, base))
+    flow = with_province(feeds.flow(spark, base, keep=routable()))
     return flow.groupBy("province").agg(
         F.approx_count_distinct("phone", 0.01).cast("double").alias("distinct_phones"))
 
@@ -225,7 +245,7 @@ def approx_flow_quantiles_per_province(spark: SparkSession, base: str) -> DataFr
     ``percentile_approx`` with accuracy 10,000 bounds the rank error by 0.01%
     of each province's lines, using a fixed-size sketch per group.
     """
-    flow = with_province(feeds.flow(spark, base)).withColumn(
+    flow = with_province(feeds.flow(spark, base, keep=routable())).withColumn(
         "value", F.col("up_flow").cast("long") + F.col("down_flow"))
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], 10000)
     return flow.groupBy("province").agg(F.count(F.lit(1)).alias("lines"), q.alias("q")).select(

@@ -53,7 +53,7 @@ def _rank_ok(values: list[float], v: float, q: float, tol: float = 0.01) -> bool
 
 
 def test_flow_quantiles_have_small_rank_error(spark, mid_dir):
-    flow = traffic.with_province(feeds.flow(spark, mid_dir)).select(
+    flow = traffic.with_province(feeds.flow(spark, mid_dir, keep=traffic.routable())).select(
         "province", (F.col("up_flow").cast("long") + F.col("down_flow")).alias("v"))
     values: dict[int, list[int]] = {}
     for r in flow.collect():
@@ -65,7 +65,7 @@ def test_flow_quantiles_have_small_rank_error(spark, mid_dir):
 
 
 def test_amount_median_has_small_rank_error(spark, mid_dir):
-    amounts = feeds.amounts(spark, mid_dir).where(~F.isnan("amount") & (F.abs("amount") != float("inf")))
+    amounts = feeds.amounts(spark, mid_dir, keep=~F.isnan("amount") & (F.abs("amount") != float("inf")))
     values: dict[str, list[float]] = {}
     for r in amounts.collect():
         values.setdefault(r.product_id, []).append(r.amount)
@@ -160,7 +160,7 @@ def test_forecast_has_fourteen_days_per_category(spark, small_dir):
 
 def test_anomaly_scores_cover_every_phone_day(spark, small_dir):
     scores = models.flow_anomaly_scores(spark, small_dir)
-    days = traffic.daily_phone_totals(feeds.flow(spark, small_dir)).count()
+    days = traffic.daily_phone_totals(feeds.flow(spark, small_dir, keep=traffic.timed())).count()
     assert scores.count() == days
     assert scores.where(F.col("anomaly_score") < 0).count() == 0
 
