@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,30 +35,23 @@ def _misra_gries(key: str, capacity: int):
     return summarize
 
 
-def heavy_hitters(df: DataFrame, key: str, support: float, tolerance: float,
-                  materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, support: float, tolerance: float) -> DataFrame:
     """Keys holding at least ``support`` of all rows, with estimated counts.
 
     One pass: every partition keeps a Misra-Gries summary of
-    ``ceil(1/tolerance)`` counters, the summaries are added up and cut back
-    once more (mergeable summaries, Agarwal et al., 2012). Each estimate is
-    below the true count by at most ``tolerance * n``, so reporting estimates of
-    at least ``(support - tolerance) * n`` keeps every key with ``support * n``
-    rows and no key with fewer than ``(support - 2*tolerance) * n`` rows. Only
-    summaries (at most ``capacity`` rows per partition) cross the shuffle.
+    ``ceil(1/tolerance)`` counters, and the summaries are added up per key
+    (mergeable summaries, Agarwal et al., 2012). Each estimate is below the
+    true count by at most ``tolerance * n``, so reporting estimates of at least
+    ``(support - tolerance) * n`` keeps every key with ``support * n`` rows and
+    no key with fewer than ``(support - 2*tolerance) * n`` rows. Only the
+    summaries (at most ``capacity`` rows per partition) cross the shuffle, and
+    the row count ``n`` comes from the same summaries as a scalar subquery.
     """
     capacity = math.ceil(1.0 / tolerance)
     key_type = dict(df.dtypes)[key]
     summaries = df.select(key).mapInPandas(
         _misra_gries(key, capacity), f"`{key}` {key_type}, count bigint")
-    summaries = summaries.groupBy(key).agg(F.sum("count").alias("count"))
-    if materialize is not None:
-        summaries = materialize(summaries)
-    n = summaries.where(F.col(key).isNull()).agg(F.sum("count")).first()[0] or 0
-    counters = summaries.where(F.col(key).isNotNull())
-    top = counters.orderBy(F.col("count").desc()).limit(capacity + 1).collect()
-    cut = top[-1]["count"] if len(top) > capacity else 0
-    threshold = (support - tolerance) * n
-    return (counters.withColumn("estimate", F.col("count") - F.lit(cut))
-            .where((F.col("estimate") > 0) & (F.col("estimate") >= F.lit(threshold)))
-            .select(key, F.col("estimate").alias("lines_estimate")))
+    merged = summaries.groupBy(key).agg(F.sum("count").alias("count"))
+    n = merged.where(F.col(key).isNull()).select(F.sum("count")).scalar()
+    return (merged.where(F.col(key).isNotNull() & (F.col("count") >= F.lit(support - tolerance) * n))
+            .select(key, F.col("count").alias("lines_estimate")))

@@ -15,7 +15,6 @@ from millrace.operators.sketches import heavy_hitters
 from millrace.functions.routing import OTHER_PROVINCE, PROVINCE_PREFIXES
 from millrace.plans import feeds
 from millrace.plans.ingest import FLOW_CTE, redelivered_in
-from millrace.session import cut_lineage
 from millrace.sources.lines import read_landed_lines
 from millrace.sources.rules import FLOW_COLUMNS, parse_flow, valid_rows
 
@@ -258,11 +257,10 @@ def approx_flow_quantiles_per_province(spark: SparkSession, base: str) -> DataFr
 def heavy_hitter_phones(spark: SparkSession, base: str, support: float = 0.01) -> DataFrame:
     """Phones with at least ``support`` of all valid lines, found in one pass.
 
-    Estimates are at most ``support / 4`` of all lines below the true counts;
-    the per-partition summaries are checkpointed so the data is read once.
+    Estimates are at most ``support / 4`` of all lines below the true counts.
     """
     flow = feeds.flow(spark, base).select("phone")
-    return heavy_hitters(flow, "phone", support, support / 4, materialize=cut_lineage)
+    return heavy_hitters(flow, "phone", support, support / 4)
 
 
 # Fixed seed of the exploration sample, so reruns give the same lines.

@@ -31,9 +31,22 @@ def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(base, table))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A few-split input is small (a large one has many file splits), so a
+    round-robin repartition costs little and lets the text parsing that
+    follows run on every core; inputs with enough splits are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landed_lines(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Read a landed line table, projected to the four line columns."""
-    return read_table(spark, base, table).select(*LINE_COLUMNS)
+    return spread_small_scan(read_table(spark, base, table).select(*LINE_COLUMNS))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from millrace.operators.similarity import similar_pairs
 from millrace.operators.sketches import heavy_hitters
 from millrace.plans import access, feeds, files, models, orders, shop, traffic
-from millrace.session import cut_lineage
 
 
 def test_heavy_hitters_meet_their_bounds(spark, mid_dir):
@@ -31,7 +30,7 @@ def test_heavy_hitters_on_a_hot_key_spread_over_partitions(spark):
     # Made-up keys: one key holds a third of the rows, the rest are spread thin.
     rows = [("hot",)] * 3000 + [(f"k{i % 2000}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "key string").repartition(7)
-    got = {r.key: r.lines_estimate for r in heavy_hitters(df, "key", 0.01, 0.0025, cut_lineage).collect()}
+    got = {r.key: r.lines_estimate for r in heavy_hitters(df, "key", 0.01, 0.0025).collect()}
     assert set(got) == {"hot"}
     assert abs(got["hot"] - 3000) <= 0.005 * 9000
 
