@@ -26,45 +26,56 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def _running_sums(value: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per partition: position and running sum of ``value`` before each row.
+
+    Works on Arrow record batches so the other columns pass through exactly
+    (a pandas round trip would turn NaN doubles into nulls).
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         chunk = TaskContext.get().partitionId()
         position, carry = 0, 0
         for batch in batches:
-            n = len(batch)
-            values = batch[value].to_numpy(dtype="int64")
+            n = batch.num_rows
+            values = batch.column(value).to_numpy(zero_copy_only=False).astype("int64")
             sums = np.cumsum(values)
-            batch["_chunk"] = np.int64(chunk)
-            batch["_pos"] = np.arange(position, position + n, dtype="int64")
-            batch["_before"] = carry + sums - values
+            extra = [
+                pa.array(np.full(n, chunk, dtype="int64")),
+                pa.array(np.arange(position, position + n, dtype="int64")),
+                pa.array(carry + sums - values),
+            ]
             position += n
             carry += int(sums[-1]) if n else 0
-            yield batch
+            yield pa.RecordBatch.from_arrays(
+                batch.columns + extra, names=batch.schema.names + ["_chunk", "_pos", "_before"])
     return run
 
 
-def global_positions(df: DataFrame, order_by: list[str], value: str,
+def global_positions(df: DataFrame, order_by: list, value: str,
                      materialize: Callable[[DataFrame], DataFrame],
                      partitions: int | None = None) -> DataFrame:
     """Add ``idx`` (0-based position in ``order_by`` order) and ``before``
     (sum of ``value`` over all earlier rows) to ``df``.
 
-    Each range partition computes its local running sum; one row per
-    partition then gives the partition offsets, broadcast back (its size is
-    the partition count).
+    ``order_by`` holds column names or sort expressions and must be a total
+    order. Range partitioning splits even one huge key group over many
+    partitions; each partition computes its local running sum, and one row per
+    partition gives the partition offsets, broadcast back (its size is the
+    partition count).
     """
     parts = (df.repartitionByRange(partitions, *order_by) if partitions
              else df.repartitionByRange(*order_by)).sortWithinPartitions(*order_by)
     schema = T.StructType(parts.schema.fields + [
         T.StructField("_chunk", T.LongType()), T.StructField("_pos", T.LongType()),
         T.StructField("_before", T.LongType())])
-    local = materialize(parts.mapInPandas(_running_sums(value), schema))
+    local = materialize(parts.mapInArrow(_running_sums(value), schema))
     totals = local.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_v"))
     earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -78,6 +89,26 @@ def global_positions(df: DataFrame, order_by: list[str], value: str,
         (F.col("_base_before") + F.col("_before")).alias("before"))
 
 
+def number_within_groups(df: DataFrame, group: str, order_by: list,
+                         materialize: Callable[[DataFrame], DataFrame], name: str = "position",
+                         partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... within each ``group`` in ``order_by`` order.
+
+    One global range sort on (group, order) numbers every row; a row's number
+    within its group is its global number minus the group's first. A group
+    holding a third of all rows is spread over many range partitions, the
+    first number per group is a partial aggregate, and no task holds a whole
+    group. ``order_by`` must break every tie within a group.
+    """
+    with_one = df.withColumn("_one", F.lit(1).cast("long"))
+    numbered = global_positions(with_one, [F.col(group).asc(), *order_by], "_one", materialize,
+                                partitions)
+    firsts = numbered.groupBy(group).agg(F.min("idx").alias("_first"))
+    return (numbered.join(firsts, group)
+            .withColumn(name, (F.col("idx") - F.col("_first") + 1).cast("int"))
+            .select(*df.columns, name))
+
+
 def _exits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per contiguous chunk: each item's first chain node past the chunk."""
     from pyspark import TaskContext

@@ -64,3 +64,28 @@ def test_sized_archives_read_back(spark, scratch):
     archive_of = {os.path.basename(r.path): r.archive for r in layout.collect()}
     assert {os.path.basename(r.path): r.archive for r in back} == archive_of
     assert max(archive_of.values()) > 0
+
+
+def test_numbering_within_a_hot_group(spark):
+    from pyspark.sql import functions as F
+    from millrace.operators.packing import number_within_groups
+    # Made-up lines: one order holds a third of them; amounts include NaN and Infinity.
+    rng = random.Random(11)
+    values = [float("nan"), float("inf"), -1.5, 0.0, 2.5, 10.0, 10.0]
+    rows = [("HOT" if i % 3 == 0 else f"o{i % 50}", f"p{rng.randrange(5)}", rng.choice(values), i)
+            for i in range(1500)]
+    df = spark.createDataFrame(rows, "order_id string, product_id string, amount double, n long")
+    got = {r.n: r.position for r in number_within_groups(
+        df, "order_id", [F.col("amount").desc(), F.col("product_id"), F.col("n")],
+        cut_lineage, partitions=6).collect()}
+
+    def key(row):
+        amount = row[2]
+        rank = (0, 0.0) if amount != amount else (1, -amount)
+        return (rank, row[1], row[3])
+    expected = {}
+    for order in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == order), key=key)
+        for position, row in enumerate(members, start=1):
+            expected[row[3]] = position
+    assert got == expected
