@@ -47,7 +47,7 @@ from millrace.sources.rules import (
     valid_rows,
 )
 
-# Report line layouts, as the original record classes printed themselves.
+# Report line layouts of the text outputs: key, then labelled record fields.
 COUNT_LINE = "%s\t%s"
 FLOW_LINE = "%s\tFlowBean{upFlow=%s, downFlow=%s, sumFlow=%s}"
 ORDER_LINE = "OrderBean{itemId=%s, amount=%s}"
