@@ -11,7 +11,7 @@ import sys
 USAGE = """usage: python -m millrace.cli <job> <input> <output> [--master URL]
                                   [--delimiter REGEX] [--archive-format parquet|sequence]
 jobs: country_counts, country_occurrences, traffic_totals, traffic_totals_by_province,
-      order_max_amount, compact_small_files, enrich_orders"""
+      order_max_amount, compact_small_files, compact_to_sized_archives, enrich_orders"""
 
 
 def _options(args: list[str]) -> tuple[list[str], dict[str, str]] | None:
