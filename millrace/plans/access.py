@@ -14,12 +14,12 @@ from millrace.plans.ingest import ACCESS_CTE
 
 def country_counts(spark: SparkSession, base: str) -> DataFrame:
     """Valid access lines per country (exact, case-sensitive text)."""
-    return count_by_key(feeds.access(spark, base), "country", "count")
+    return count_by_key(feeds.access(spark, base, columns=["country"]), "country", "count")
 
 
 def country_occurrences(spark: SparkSession, base: str) -> DataFrame:
     """One (country, 1) row per valid access line."""
-    return key_occurrences(feeds.access(spark, base), "country", "occurrence")
+    return key_occurrences(feeds.access(spark, base, columns=["country"]), "country", "occurrence")
 
 
 def distinct_ips_per_country(spark: SparkSession, base: str) -> DataFrame:
@@ -28,13 +28,13 @@ def distinct_ips_per_country(spark: SparkSession, base: str) -> DataFrame:
     The distinct count is planned as an aggregation on (country, ip) first,
     so a large country is spread over many tasks.
     """
-    return feeds.access(spark, base).groupBy("country").agg(
+    return feeds.access(spark, base, columns=["country", "ip"]).groupBy("country").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("ip").alias("distinct_ips"))
 
 
 def approx_distinct_ips_per_country(spark: SparkSession, base: str) -> DataFrame:
     """Exact lines and a HyperLogLog++ estimate (1% error) of distinct IPs per country."""
-    return feeds.access(spark, base).groupBy("country").agg(
+    return feeds.access(spark, base, columns=["country", "ip"]).groupBy("country").agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("ip", 0.01).cast("double").alias("distinct_ips"))
 
@@ -45,7 +45,7 @@ def ip_country_conflicts(spark: SparkSession, base: str) -> DataFrame:
     The country set of an IP is bounded by the number of distinct country
     texts, and ``collect_set`` merges partial sets before the shuffle.
     """
-    per_ip = feeds.access(spark, base).groupBy("ip").agg(
+    per_ip = feeds.access(spark, base, columns=["ip", "country"]).groupBy("ip").agg(
         F.array_sort(F.collect_set("country")).alias("countries"),
         F.count(F.lit(1)).alias("lines"))
     return per_ip.where(F.size("countries") >= 2)
@@ -53,7 +53,7 @@ def ip_country_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 def top_ips_per_country(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The ``n`` busiest IPs of each country, ties by IP."""
-    pairs = count_by_key(feeds.access(spark, base), ["country", "ip"], "lines")
+    pairs = count_by_key(feeds.access(spark, base, columns=["country", "ip"]), ["country", "ip"], "lines")
     ranked = top_n_per_group(pairs, ["country"], [F.col("lines").desc(), F.col("ip").asc()], n)
     return ranked.select("country", F.col("rank").cast("int"), "ip", "lines")
 
@@ -64,7 +64,7 @@ def country_share(spark: SparkSession, base: str) -> DataFrame:
     After aggregation there is one row per country, so the grand total and
     the ranking run over that small table.
     """
-    counts = count_by_key(feeds.access(spark, base), "country", "lines")
+    counts = count_by_key(feeds.access(spark, base, columns=["country"]), "country", "lines")
     everything = Window.partitionBy()
     ranked = Window.orderBy(F.col("lines").desc(), F.col("country").asc())
     return counts.select(

@@ -11,32 +11,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from millrace.sources.lines import read_landed_lines, read_table
 from millrace.sources.rules import (
+    ACCESS_COLUMNS,
+    AMOUNT_COLUMNS,
+    FLOW_COLUMNS,
+    LINE_KEY,
+    parse_access,
+    parse_amount,
+    parse_flow,
     products_of,
     sales_of,
-    valid_access,
-    valid_amount,
-    valid_flow,
+    valid_rows,
     valid_shop,
 )
 
 
-def flow(spark: SparkSession, base: str, keep: Column | None = None) -> DataFrame:
+def _columns(wanted: list[str] | None, every: list[str]) -> list[str]:
+    if not wanted:
+        return every
+    return LINE_KEY + [c for c in wanted if c not in LINE_KEY]
+
+
+def flow(spark: SparkSession, base: str, keep: Column | None = None,
+         columns: list[str] | None = None) -> DataFrame:
     """Valid traffic lines: origin, phone, up_flow, down_flow, event_time.
 
     ``keep`` narrows the lines inside the parse (see ``valid_rows``); filter
-    typed columns through it rather than on the result.
+    typed columns through it rather than on the result. ``columns`` limits
+    the result to the columns a query uses (plus the line key), which keeps
+    the others out of the de-duplicating shuffle.
     """
-    return valid_flow(read_landed_lines(spark, base, "flow_log"), keep)
+    return valid_rows(parse_flow(read_landed_lines(spark, base, "flow_log")),
+                      _columns(columns, FLOW_COLUMNS), keep)
 
 
-def access(spark: SparkSession, base: str, keep: Column | None = None) -> DataFrame:
+def access(spark: SparkSession, base: str, keep: Column | None = None,
+           columns: list[str] | None = None) -> DataFrame:
     """Valid access lines: origin, ip, country, event_time."""
-    return valid_access(read_landed_lines(spark, base, "access_log"), keep)
+    return valid_rows(parse_access(read_landed_lines(spark, base, "access_log")),
+                      _columns(columns, ACCESS_COLUMNS), keep)
 
 
-def amounts(spark: SparkSession, base: str, keep: Column | None = None) -> DataFrame:
+def amounts(spark: SparkSession, base: str, keep: Column | None = None,
+            columns: list[str] | None = None) -> DataFrame:
     """Valid order lines: origin, order_id, product_id, amount."""
-    return valid_amount(read_landed_lines(spark, base, "amount_lines"), keep)
+    return valid_rows(parse_amount(read_landed_lines(spark, base, "amount_lines")),
+                      _columns(columns, AMOUNT_COLUMNS), keep)
 
 
 def shop(spark: SparkSession, base: str) -> DataFrame:

@@ -45,7 +45,7 @@ def with_province(flow: DataFrame) -> DataFrame:
 
 def traffic_totals(spark: SparkSession, base: str) -> DataFrame:
     """Upload, download and overall traffic per phone from the raw traffic log."""
-    return phone_totals(feeds.flow(spark, base))
+    return phone_totals(feeds.flow(spark, base, columns=TOTALS[:3]))
 
 
 def totals_by_province(flow: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def totals_by_province(flow: DataFrame) -> DataFrame:
 
 def traffic_totals_by_province(spark: SparkSession, base: str) -> DataFrame:
     """Per-phone totals routed to five shards by the phone's three-digit prefix."""
-    return totals_by_province(feeds.flow(spark, base, keep=routable()))
+    return totals_by_province(feeds.flow(spark, base, keep=routable(), columns=TOTALS[:3]))
 
 
 def province_traffic_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -69,7 +69,7 @@ def province_traffic_totals(spark: SparkSession, base: str) -> DataFrame:
     Lines first collapse to one row per phone, so the distinct phone count is
     a plain count of the second aggregation rather than a distinct aggregate.
     """
-    flow = feeds.flow(spark, base, keep=routable())
+    flow = feeds.flow(spark, base, keep=routable(), columns=TOTALS[:3])
     per_phone = flow.groupBy("phone").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("up_flow").cast("long")).alias("up_flow"),
@@ -97,14 +97,15 @@ def traffic_totals_without_resends(spark: SparkSession, base: str) -> DataFrame:
 
 def top_phones_by_traffic(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     """The ``n`` phones with the most total traffic, ties by phone."""
-    totals = phone_totals(feeds.flow(spark, base))
+    totals = phone_totals(feeds.flow(spark, base, columns=TOTALS[:3]))
     return top_n(totals, [F.col("total_flow").desc(), F.col("phone").asc()], n).select(
         F.col("rank").cast("int"), "phone", "total_flow")
 
 
 def top_phones_per_province(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` heaviest phones of each province, ties by phone."""
-    totals = totals_by_province(feeds.flow(spark, base, keep=routable())).withColumnRenamed(
+    totals = totals_by_province(feeds.flow(spark, base, keep=routable(),
+                                           columns=TOTALS[:3])).withColumnRenamed(
         "shard", "province")
     ranked = top_n_per_group(totals, ["province"],
                              [F.col("total_flow").desc(), F.col("phone").asc()], n)
@@ -233,7 +234,7 @@ def phone_activity_span(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_phones_per_province(spark: SparkSession, base: str) -> DataFrame:
     """HyperLogLog++ estimate (1% relative error) of distinct phones per province."""
-    flow = with_province(feeds.flow(spark, base, keep=routable()))
+    flow = with_province(feeds.flow(spark, base, keep=routable(), columns=["phone"]))
     return flow.groupBy("province").agg(
         F.approx_count_distinct("phone", 0.01).cast("double").alias("distinct_phones"))
 
@@ -244,7 +245,7 @@ def approx_flow_quantiles_per_province(spark: SparkSession, base: str) -> DataFr
     ``percentile_approx`` with accuracy 10,000 bounds the rank error by 0.01%
     of each province's lines, using a fixed-size sketch per group.
     """
-    flow = with_province(feeds.flow(spark, base, keep=routable())).withColumn(
+    flow = with_province(feeds.flow(spark, base, keep=routable(), columns=TOTALS[:3])).withColumn(
         "value", F.col("up_flow").cast("long") + F.col("down_flow"))
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], 10000)
     return flow.groupBy("province").agg(F.count(F.lit(1)).alias("lines"), q.alias("q")).select(
@@ -259,7 +260,7 @@ def heavy_hitter_phones(spark: SparkSession, base: str, support: float = 0.01) -
 
     Estimates are at most ``support / 4`` of all lines below the true counts.
     """
-    flow = feeds.flow(spark, base).select("phone")
+    flow = feeds.flow(spark, base, columns=["phone"]).select("phone")
     return heavy_hitters(flow, "phone", support, support / 4)
 
 
