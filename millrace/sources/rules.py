@@ -203,9 +203,13 @@ def valid_rows(parsed: DataFrame, columns: list[str], keep: Column | None = None
 
 
 def invalid_rows(parsed: DataFrame) -> DataFrame:
-    """Lines that break a rule: ``file_name, byte_offset, line, reason``, once each."""
-    once = parsed.groupBy("file_name", "byte_offset", "line", "reason").agg(
-        F.max("reason_code").alias("_code"))
+    """Lines that break a rule: ``file_name, byte_offset, line, reason``, once each.
+
+    Only invalid lines carry their text through the de-duplicating shuffle.
+    """
+    bad_text = F.when(F.col("reason_code") > 0, F.col("line")).alias("line")
+    once = parsed.select("file_name", "byte_offset", bad_text, "reason", "reason_code").groupBy(
+        "file_name", "byte_offset", "line", "reason").agg(F.max("reason_code").alias("_code"))
     return once.where(F.col("_code") > 0).select("file_name", "byte_offset", "line", "reason")
 
 
