@@ -19,7 +19,7 @@ from millrace.plans.ingest import SHOP_CTE
 from millrace.plans.shop import PRODUCT_VALUES
 from millrace.plans.traffic import phone_totals
 from millrace.session import scratch_path
-from millrace.sinks.runs import commit_run, compact, live_runs, read_part, runs
+from millrace.sinks.runs import commit_run, compact_parts, live_runs, read_part, runs
 from millrace.sources.lines import read_landed_lines
 from millrace.sources.rules import (
     FLOW_COLUMNS,
@@ -34,9 +34,10 @@ from millrace.sources.rules import (
 
 TOTALS_SCHEMA = "phone string, up_flow bigint, down_flow bigint, total_flow bigint"
 FILES_SCHEMA = "file_name string, landed_at timestamp_ntz"
+QUARANTINE_SCHEMA = "file_name string, byte_offset bigint, line string, reason string"
 PRODUCT_LINE_SCHEMA = ("product_id string, product_name string, category_id int, price float, "
                        "landed_at timestamp_ntz, file_name string, byte_offset bigint")
-# Compact a table once this many delta runs follow its newest base.
+# Compact a table once more than this many delta runs follow its newest base.
 COMPACT_AFTER = 16
 
 
@@ -48,6 +49,16 @@ def _deltas_since_base(spark: SparkSession, root: str) -> int:
     return sum(1 for r in live_runs(spark, root) if r.meta.get("kind") == "delta")
 
 
+def _kept(parts: DataFrame) -> DataFrame:
+    return parts
+
+
+def _compact(spark: SparkSession, root: str, part: str, schema: str, merge, meta: dict) -> None:
+    """Fold the main part, the applied-file list and the quarantine into a base run."""
+    compact_parts(spark, root, {part: (schema, merge), "files": (FILES_SCHEMA, _kept),
+                                "quarantine": (QUARANTINE_SCHEMA, _kept)}, meta)
+
+
 def _ntz(value: dt.datetime) -> F.Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
@@ -83,7 +94,7 @@ def update_traffic_totals(spark: SparkSession, root: str, lines: DataFrame,
     }
     commit_run(spark, root, parts, {"cutoff": cutoff.isoformat()})
     if _deltas_since_base(spark, root) > COMPACT_AFTER:
-        compact(spark, root, "totals", TOTALS_SCHEMA, merged_totals, {"cutoff": cutoff.isoformat()})
+        _compact(spark, root, "totals", TOTALS_SCHEMA, merged_totals, {"cutoff": cutoff.isoformat()})
     return True
 
 
@@ -158,7 +169,7 @@ def upsert_product_catalog(spark: SparkSession, root: str, lines: DataFrame) ->
     }
     commit_run(spark, root, parts, {})
     if _deltas_since_base(spark, root) > COMPACT_AFTER:
-        compact(spark, root, "products", PRODUCT_LINE_SCHEMA, latest_products, {})
+        _compact(spark, root, "products", PRODUCT_LINE_SCHEMA, latest_products, {})
     return True
 
 
@@ -229,7 +240,7 @@ def merge_product_history(spark: SparkSession, root: str, lines: DataFrame) -> b
     }
     commit_run(spark, root, parts, {})
     if _deltas_since_base(spark, root) > COMPACT_AFTER:
-        compact(spark, root, "lines", PRODUCT_LINE_SCHEMA, _version_starts, {})
+        _compact(spark, root, "lines", PRODUCT_LINE_SCHEMA, _version_starts, {})
     return True
 
 

@@ -124,5 +124,18 @@ def read_part(spark: SparkSession, root: str, part: str, schema: str) -> DataFra
 def compact(spark: SparkSession, root: str, part: str, schema: str,
             merge: Callable[[DataFrame], DataFrame], meta: dict) -> Run:
     """Fold the live runs of ``part`` into one new base run."""
-    merged = merge(read_part(spark, root, part, schema))
-    return commit_run(spark, root, {part: merged}, meta, kind="base")
+    return compact_parts(spark, root, {part: (schema, merge)}, meta)
+
+
+def compact_parts(spark: SparkSession, root: str,
+                  rules: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
+                  meta: dict) -> Run:
+    """Fold the live runs of every part in ``rules`` (schema, merge) into one base run."""
+    merged = {part: merge(read_part(spark, root, part, schema))
+              for part, (schema, merge) in rules.items()}
+    return commit_run(spark, root, merged, meta, kind="base")
+
+
+def deltas_since_base(spark: SparkSession, root: str) -> int:
+    """Number of committed delta runs after the newest base."""
+    return sum(1 for r in live_runs(spark, root) if r.meta.get("kind") == "delta")
