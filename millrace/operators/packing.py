@@ -109,50 +109,57 @@ def number_within_groups(df: DataFrame, group: str, order_by: list,
             .select(*df.columns, name))
 
 
-def _exits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per contiguous chunk: each item's first chain node past the chunk."""
-    from pyspark import TaskContext
-    frames = list(batches)
-    if not frames:
-        return
-    chunk = pd.concat(frames, ignore_index=True).sort_values("idx", ignore_index=True)
-    idx = chunk["idx"].to_numpy(dtype="int64")
-    nxt = chunk["nxt"].to_numpy(dtype="int64")
-    first, end = int(idx[0]), int(idx[-1]) + 1
-    exit_node = np.empty(len(idx), dtype="int64")
-    for k in range(len(idx) - 1, -1, -1):
-        target = nxt[k]
-        exit_node[k] = target if target >= end else exit_node[target - first]
-    chunk["exit_node"] = exit_node
-    chunk["chunk"] = np.int64(TaskContext.get().partitionId())
-    yield chunk[["chunk", "idx", "nxt", "exit_node"]]
-
-
-def _mark_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _exit_finder():
+    """Per contiguous chunk: each item's first chain node past the chunk.
+
+    Built inside a factory so the function travels to Python workers by value
+    and needs nothing imported there but numpy and pandas.
+    """
+    def exits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+        frames = list(batches)
+        if not frames:
+            return
+        chunk = pd.concat(frames, ignore_index=True).sort_values("idx", ignore_index=True)
+        idx = chunk["idx"].to_numpy(dtype="int64")
+        nxt = chunk["nxt"].to_numpy(dtype="int64")
+        first, end = int(idx[0]), int(idx[-1]) + 1
+        exit_node = np.empty(len(idx), dtype="int64")
+        for k in range(len(idx) - 1, -1, -1):
+            target = nxt[k]
+            exit_node[k] = target if target >= end else exit_node[target - first]
+        chunk["exit_node"] = exit_node
+        chunk["chunk"] = np.int64(TaskContext.get().partitionId())
+        yield chunk[["chunk", "idx", "nxt", "exit_node"]]
+    return exits
+
+
+def _start_marker():
     """Walk the chain from each chunk's entry (if any) and number items locally."""
-    frames = list(batches)
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    for _, chunk in rows.groupby("chunk", sort=False):
-        yield _mark_chunk(chunk.sort_values("idx", ignore_index=True))
-
-
-def _mark_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
-    idx = chunk["idx"].to_numpy(dtype="int64")
-    nxt = chunk["nxt"].to_numpy(dtype="int64")
-    first, end = int(idx[0]), int(idx[-1]) + 1
-    starts = np.zeros(len(idx), dtype="int64")
-    entries = idx[chunk["entry"].to_numpy(dtype=bool)]
-    if len(entries):
-        k = int(entries[0])
-        while k < end:
-            starts[k - first] = 1
-            k = int(nxt[k - first])
-    chunk["starts_so_far"] = np.cumsum(starts)
-    last = np.where(starts == 1, idx, -1)
-    chunk["last_start"] = np.maximum.accumulate(last)
-    return chunk[["chunk", "idx", "starts_so_far", "last_start"]]
+    def mark(chunk: pd.DataFrame) -> pd.DataFrame:
+        idx = chunk["idx"].to_numpy(dtype="int64")
+        nxt = chunk["nxt"].to_numpy(dtype="int64")
+        first, end = int(idx[0]), int(idx[-1]) + 1
+        starts = np.zeros(len(idx), dtype="int64")
+        entries = idx[chunk["entry"].to_numpy(dtype=bool)]
+        if len(entries):
+            k = int(entries[0])
+            while k < end:
+                starts[k - first] = 1
+                k = int(nxt[k - first])
+        chunk["starts_so_far"] = np.cumsum(starts)
+        last = np.where(starts == 1, idx, -1)
+        chunk["last_start"] = np.maximum.accumulate(last)
+        return chunk[["chunk", "idx", "starts_so_far", "last_start"]]
+
+    def mark_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = list(batches)
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        for _, chunk in rows.groupby("chunk", sort=False):
+            yield mark(chunk.sort_values("idx", ignore_index=True))
+    return mark_starts
 
 
 def greedy_bins(items: DataFrame, order_by: list[str], size: str, limit: int,
@@ -180,7 +187,7 @@ def greedy_bins(items: DataFrame, order_by: list[str], size: str, limit: int,
     chained = (nxt.repartitionByRange(partitions, "idx") if partitions
                else nxt.repartitionByRange("idx")).sortWithinPartitions("idx")
     chunks = materialize(chained.mapInPandas(
-        _exits, "chunk long, idx long, nxt long, exit_node long"))
+        _exit_finder(), "chunk long, idx long, nxt long, exit_node long"))
     # The chain's first node in each chunk it visits: nodes reachable from item 0
     # over chunk exits, found by pointer doubling on that small graph.
     heads = (chunks.select(F.col("exit_node").alias("idx")).where(F.col("idx") < total)
@@ -201,7 +208,7 @@ def greedy_bins(items: DataFrame, order_by: list[str], size: str, limit: int,
     # The broadcast join keeps the stored chunk partitioning, so each chunk is
     # walked whole inside one task.
     marked = materialize(flagged.mapInPandas(
-        _mark_starts, "chunk long, idx long, starts_so_far long, last_start long"))
+        _start_marker(), "chunk long, idx long, starts_so_far long, last_start long"))
     per_chunk = marked.groupBy("chunk").agg(F.max("starts_so_far").alias("_s"),
                                             F.max("last_start").alias("_last"))
     earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
