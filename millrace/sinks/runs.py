@@ -65,20 +65,25 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+# Commit markers never change once written, so their contents are read once
+# per process.
+_MARKERS: dict[str, dict] = {}
+
+
 def runs(spark: SparkSession, root: str) -> list[Run]:
-    """Committed runs of a table, oldest first."""
+    """Committed runs of a table, oldest first (one listing call for all markers)."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/run=*/{MARKER}")
     found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not name.startswith("run="):
-            continue
-        run_path = f"{root.rstrip('/')}/{name}"
-        marker_fs, marker = _fs(spark, f"{run_path}/{MARKER}")
-        if marker_fs.exists(marker):
-            found.append(Run(int(name[4:]), run_path, json.loads(_read_text(spark, f"{run_path}/{MARKER}"))))
+    for status in fs.globStatus(pattern) or []:
+        marker = status.getPath()
+        key = marker.toString()
+        if key not in _MARKERS:
+            _MARKERS[key] = json.loads(_read_text(spark, key))
+        run_dir = marker.getParent()
+        found.append(Run(int(run_dir.getName()[4:]), run_dir.toString(), _MARKERS[key]))
     return sorted(found, key=lambda r: r.number)
 
 
