@@ -127,3 +127,24 @@ firsts AS (SELECT day, count(*) AS new_ips FROM (SELECT ip, min(day) AS day FROM
            GROUP BY day),
 lines AS (SELECT day, count(*) AS lines FROM timed GROUP BY day)
 SELECT f.day, new_ips, lines FROM firsts f JOIN lines l ON f.day = l.day"""
+
+
+STANDARD_COUNTRY = "^[A-Z]{2}\\z"
+
+
+def nonstandard_countries(spark: SparkSession, base: str) -> DataFrame:
+    """Country texts of valid access lines that are not two upper-case ASCII letters.
+
+    Lower or mixed case codes, placeholders such as '-' or 'UNKNOWN', names
+    and stray punctuation are counted separately by the other access queries;
+    this lists them with their lines and distinct IPs for cleanup.
+    """
+    odd = feeds.access(spark, base, keep=~F.col("country").rlike(STANDARD_COUNTRY),
+                       columns=["country", "ip"])
+    return odd.groupBy("country").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("ip").alias("distinct_ips"))
+
+
+NONSTANDARD_COUNTRIES_SQL = f"""WITH {ACCESS_CTE}
+SELECT country, count(*) AS lines, count(DISTINCT ip) AS distinct_ips
+FROM access_valid WHERE NOT regexp_full_match(country, '[A-Z]{{2}}') GROUP BY country"""

@@ -269,3 +269,27 @@ def category_from_product_name(spark: SparkSession, base: str, holdout_modulus:
     model = train_text_classifier(train, "product_name", "category_id")
     scored = predict_text_classifier(model, catalog.where("held_out"), "product_name")
     return scored.select("product_id", F.col("prediction").alias("predicted_category"))
+
+
+SALE_DATE_TEXT = "^[0-9]{8}\\z"
+
+
+def invalid_sale_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Sale date texts that are not a real ``yyyyMMdd`` date, with lines and units.
+
+    Such sales still count everywhere (dates are kept as text), but daily and
+    monthly reports file them under odd keys; this lists them for cleanup.
+    """
+    sales = feeds.sales(spark, base)
+    parsed = sales.withColumn("_date", F.try_to_date(F.col("order_date"), "yyyyMMdd"))
+    odd = parsed.where(~F.col("order_date").rlike(SALE_DATE_TEXT) | F.col("_date").isNull())
+    return odd.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("sale_lines"),
+        F.sum(F.col("quantity").cast("long")).alias("quantity"))
+
+
+INVALID_SALE_DATES_SQL = f"""WITH {SHOP_CTE}
+SELECT order_date, count(*) AS sale_lines, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM sales_valid
+WHERE NOT regexp_full_match(order_date, '[0-9]{{8}}') OR try_strptime(order_date, '%Y%m%d') IS NULL
+GROUP BY order_date"""
