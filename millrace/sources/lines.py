@@ -44,9 +44,14 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_landed_lines(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Read a landed line table, projected to the four line columns."""
-    return spread_small_scan(read_table(spark, base, table).select(*LINE_COLUMNS))
+def read_landed_lines(spark: SparkSession, base: str, table: str, spread: bool = True) -> DataFrame:
+    """Read a landed line table, projected to the four line columns.
+
+    ``spread`` spreads a few-split scan over all cores before the (costly)
+    parsing; callers doing only cheap per-line work pass False.
+    """
+    lines = read_table(spark, base, table).select(*LINE_COLUMNS)
+    return spread_small_scan(lines) if spread else lines
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
