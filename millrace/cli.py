@@ -10,6 +10,7 @@ import sys
 
 USAGE = """usage: python -m millrace.cli <job> <input> <output> [--master URL]
                                   [--delimiter REGEX] [--archive-format parquet|sequence]
+                                  [--files N]
 jobs: country_counts, country_occurrences, traffic_totals, traffic_totals_by_province,
       order_max_amount, compact_small_files, compact_to_sized_archives, enrich_orders"""
 
@@ -46,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
             kwargs["delimiter"] = options["delimiter"]
         if job == "compact_small_files" and "archive-format" in options:
             kwargs["fmt"] = options["archive-format"]
+        if job in ("traffic_totals", "enrich_orders", "compact_small_files") and "files" in options:
+            kwargs["num_files"] = int(options["files"])
         JOBS[job](spark, input_path, output_path, **kwargs)
     except Exception as error:
         print(f"{job} failed: {error}", file=sys.stderr)

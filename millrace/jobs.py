@@ -85,12 +85,17 @@ def country_occurrences_job(spark: SparkSession, input_path: str, output_path: s
     return ones
 
 
-def traffic_totals_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Per-phone totals as one report sorted by phone."""
+def traffic_totals_job(spark: SparkSession, input_path: str, output_path: str,
+                       num_files: int = 1) -> DataFrame:
+    """Per-phone totals as one report sorted by phone.
+
+    ``num_files`` > 1 writes range-partitioned part files that together keep
+    the phone order, so a large report is written in parallel.
+    """
     guard_paths(spark, [input_path], output_path)
     parsed = parse_flow(read_lines(spark, input_path))
     totals = phone_totals(valid_rows(parsed, FLOW_COLUMNS))
-    write_text_report(totals, output_path, _flow_line(), order_by=["phone"])
+    write_text_report(totals, output_path, _flow_line(), order_by=["phone"], num_files=num_files)
     write_quarantine(invalid_rows(parsed), output_path)
     return totals
 
@@ -150,11 +155,12 @@ def compact_to_sized_archives_job(spark: SparkSession, input_path: str, output_p
 
 
 def enrich_orders_job(spark: SparkSession, input_path: str, output_path: str,
-                      delimiter: str = "\t") -> DataFrame:
+                      delimiter: str = "\t", num_files: int = 1) -> DataFrame:
     """Sales of a mixed folder joined to product details, one report by product id.
 
     ``delimiter`` may be a regular expression such as ``"[ \\t]+"`` for
-    folders written with spaces instead of tabs.
+    folders written with spaces instead of tabs. ``num_files`` > 1 writes
+    range-partitioned part files that together keep the product order.
     """
     guard_paths(spark, [input_path], output_path)
     parsed = parse_shop(read_lines(spark, input_path), delimiter=delimiter)
@@ -163,7 +169,8 @@ def enrich_orders_job(spark: SparkSession, input_path: str, output_path: str,
     line = F.format_string(SALE_LINE, "order_id", "order_date", "product_id", "quantity",
                            "product_name", "category_id", "price")
     write_text_report(enriched, output_path, line,
-                      order_by=["product_id", "order_id", "order_date", "quantity"])
+                      order_by=["product_id", "order_id", "order_date", "quantity"],
+                      num_files=num_files)
     write_quarantine(invalid_rows(parsed), output_path)
     return enriched
 

@@ -195,3 +195,11 @@ def test_compact_small_files_as_sequence_file(spark, scratch):
 def test_cli_exit_status_for_wrong_argument_count():
     assert cli.main(["traffic_totals", "only-one"]) == 2
     assert cli.main(["no_such_job", "a", "b"]) == 2
+
+
+def test_report_split_over_files_keeps_the_order(spark, scratch):
+    src = write(f"{scratch}/in/flow.log", TRAFFIC)
+    out = f"{scratch}/out"
+    jobs.traffic_totals_job(spark, os.path.dirname(src), out, num_files=3)
+    phones = [line.split("\t")[0] for line in lines_under(out)]
+    assert phones == sorted(phones) and len(phones) == 5
