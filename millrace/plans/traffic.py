@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.routing import province_code
+from millrace.functions.routing import OTHER_PROVINCE, PROVINCE_PREFIXES, province_code
 from millrace.functions.time import day_of, hour_of, seconds_between
 from millrace.operators.aggregate import grouping_level, sum_by_key
 from millrace.operators.rank import top_n, top_n_per_group
 from millrace.operators.route import route_by_prefix
 from millrace.operators.sessions import sessionize
 from millrace.operators.sketches import heavy_hitters
-from millrace.functions.routing import OTHER_PROVINCE, PROVINCE_PREFIXES
 from millrace.plans import feeds
 from millrace.plans.ingest import FLOW_CTE, redelivered_in
 from millrace.sources.lines import read_landed_lines
