@@ -82,12 +82,16 @@ def daily_country_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def new_ips_per_day(spark: SparkSession, base: str) -> DataFrame:
     """IPs seen for the first time on each day, beside that day's line count."""
-    timed = feeds.access(spark, base, keep=F.col("event_time").isNotNull()).select(
+    timed = feeds.access(spark, base, keep=F.col("event_time").isNotNull(),
+                         columns=["ip", "event_time"]).select(
         "ip", day_of(F.col("event_time")).alias("day"))
-    first_days = (timed.groupBy("ip").agg(F.min("day").alias("day"))
-                  .groupBy("day").agg(F.count(F.lit(1)).alias("new_ips")))
-    lines = timed.groupBy("day").agg(F.count(F.lit(1)).alias("lines"))
-    return first_days.join(lines, "day").select("day", "new_ips", "lines")
+    firsts = (timed.groupBy("ip").agg(F.min("day").alias("day"))
+              .select("day", F.lit(1).alias("new_ip"), F.lit(0).alias("line")))
+    lines = timed.select("day", F.lit(0).alias("new_ip"), F.lit(1).alias("line"))
+    # One grouping over both counts instead of a join of two aggregates.
+    per_day = firsts.unionByName(lines).groupBy("day").agg(
+        F.sum("new_ip").cast("long").alias("new_ips"), F.sum("line").cast("long").alias("lines"))
+    return per_day.where(F.col("new_ips") > 0)
 
 
 # Reference SQL (DuckDB) of the plans above.

@@ -280,12 +280,16 @@ def invalid_sale_dates(spark: SparkSession, base: str) -> DataFrame:
     Such sales still count everywhere (dates are kept as text), but daily and
     monthly reports file them under odd keys; this lists them for cleanup.
     """
-    sales = feeds.sales(spark, base)
-    parsed = sales.withColumn("_date", F.try_to_date(F.col("order_date"), "yyyyMMdd"))
-    odd = parsed.where(~F.col("order_date").rlike(SALE_DATE_TEXT) | F.col("_date").isNull())
-    return odd.groupBy("order_date").agg(
+    sales = feeds.sales(spark, base).withColumn(
+        "_real", F.col("order_date").rlike(SALE_DATE_TEXT)
+        & F.try_to_date(F.col("order_date"), "yyyyMMdd").isNotNull())
+    per_date = sales.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("sale_lines"),
-        F.sum(F.col("quantity").cast("long")).alias("quantity"))
+        F.sum(F.col("quantity").cast("long")).alias("quantity"),
+        F.max("_real").alias("_real"))
+    # The date test is aggregated per date and filtered above the aggregation,
+    # so it never moves into the parse stage.
+    return per_date.where(~F.col("_real")).drop("_real")
 
 
 INVALID_SALE_DATES_SQL = f"""WITH {SHOP_CTE}

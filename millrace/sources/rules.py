@@ -50,6 +50,17 @@ SHOP_COLUMNS = ["side"] + ORIGIN + [
 SALES_FILE_PREFIX = "order"
 
 
+def _present(value: Column) -> Column:
+    """A field that exists on every valid line, declared non-null.
+
+    Valid lines always have these fields, so the value never changes; the
+    non-null type stops the optimizer from adding ``isnotnull`` checks for
+    joins and pushing them into the parse, where they would split each line
+    again.
+    """
+    return F.coalesce(value, F.lit(""))
+
+
 def _reason(*rules: tuple[Column, str]) -> tuple[Column, Column]:
     """(code, label) of the first failing rule; (0, null) when every rule holds."""
     code, label = None, None
@@ -87,7 +98,7 @@ def parse_flow(lines: DataFrame) -> DataFrame:
     up, down = field(f, 2), field(f, 3)
     return _with_reason(parts, [
         *ORIGIN, "line",
-        field(f, 1).alias("phone"),
+        _present(field(f, 1)).alias("phone"),
         up.try_cast("int").alias("up_flow"),
         down.try_cast("int").alias("down_flow"),
         local_datetime(field(f, 4)).alias("event_time"),
@@ -106,8 +117,8 @@ def parse_access(lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     return _with_reason(parts, [
         *ORIGIN, "line",
-        field(f, 1).alias("ip"),
-        field(f, 2).alias("country"),
+        _present(field(f, 1)).alias("ip"),
+        _present(field(f, 2)).alias("country"),
         local_datetime(field(f, 3)).alias("event_time"),
     ], [
         (F.col("_body") == "", "blank line"),
@@ -127,8 +138,8 @@ def parse_amount(lines: DataFrame) -> DataFrame:
     amount_text = F.col("_amount")
     return _with_reason(parts, [
         *ORIGIN, "line",
-        field(f, 1).alias("order_id"),
-        field(f, 2).alias("product_id"),
+        _present(field(f, 1)).alias("order_id"),
+        _present(field(f, 2)).alias("product_id"),
         amount_text.try_cast("double").alias("amount"),
     ], [
         (F.col("line") == "", "blank line"),
@@ -161,7 +172,7 @@ def parse_shop(lines: DataFrame, sales_prefix: str = SALES_FILE_PREFIX,
         *ORIGIN, "line",
         F.when(sale, field(f, 1).try_cast("int")).alias("order_id"),
         F.when(sale, field(f, 2)).alias("order_date"),
-        F.when(sale, field(f, 3)).otherwise(field(f, 1)).alias("product_id"),
+        _present(F.when(sale, field(f, 3)).otherwise(field(f, 1))).alias("product_id"),
         F.when(sale, field(f, 4).try_cast("int")).alias("quantity"),
         F.when(~sale, field(f, 2)).alias("product_name"),
         F.when(~sale, field(f, 3).try_cast("int")).alias("category_id"),

@@ -51,3 +51,34 @@ def test_unused_columns_stay_out_of_the_shuffle(spark, small_dir):
     text = plan_text(access.country_counts(spark, small_dir))
     for keys in hash_exchanges(text):
         assert "event_time" not in keys and "ip#" not in keys
+
+
+def test_no_query_filters_by_re_splitting_lines(spark, small_dir):
+    from millrace.plans import files, orders, shop
+    queries = [
+        ingest.load_flow_log, ingest.load_access_log, ingest.load_amount_lines,
+        ingest.load_shop_lines, ingest.line_quarantine, ingest.file_line_counts,
+        ingest.quarantine_reason_counts,
+        traffic.traffic_totals, traffic.traffic_totals_by_province, traffic.province_traffic_totals,
+        traffic.traffic_totals_without_resends, traffic.top_phones_by_traffic,
+        traffic.top_phones_per_province, traffic.hourly_traffic_per_province,
+        traffic.daily_traffic_rollup, traffic.phone_sessions, traffic.phone_daily_spikes,
+        traffic.flow_lateness_profile, traffic.nonstandard_phones, traffic.phone_activity_span,
+        traffic.approx_distinct_phones_per_province, traffic.approx_flow_quantiles_per_province,
+        traffic.sample_flow_lines,
+        access.country_counts, access.country_occurrences, access.distinct_ips_per_country,
+        access.approx_distinct_ips_per_country, access.ip_country_conflicts,
+        access.top_ips_per_country, access.country_share, access.daily_country_counts,
+        access.new_ips_per_day, access.nonstandard_countries,
+        orders.order_max_amount, orders.order_totals, orders.top3_lines_per_order,
+        orders.product_amount_totals, orders.refund_lines_per_order, orders.amount_histogram,
+        orders.suspect_order_ids, orders.repeated_order_lines,
+        orders.approx_amount_median_per_product,
+        shop.enrich_orders, shop.revenue_by_category, shop.daily_sales_by_category,
+        shop.monthly_category_cube, shop.top_products_per_category, shop.unmatched_sales,
+        shop.unsold_products, shop.duplicate_products, shop.sales_running_totals,
+        shop.order_baskets, shop.invalid_sale_dates,
+        files.file_inventory, files.small_file_lines,
+    ]
+    offenders = [q.__name__ for q in queries if filters_with_split(plan_text(q(spark, small_dir)))]
+    assert offenders == []
