@@ -179,22 +179,25 @@ def stored_product_catalog(spark: SparkSession, root: str) -> DataFrame:
     return current.select("product_id", *PRODUCT_VALUES, F.col("file_name").alias("source_file"))
 
 
-def product_landings(lines: DataFrame) -> list[dt.datetime]:
-    """Distinct landing times of the product files, oldest first (one per landing)."""
-    products = lines.where(~F.col("file_name").startswith(SALES_FILE_PREFIX))
-    return [r.landed_at for r in products.select("landed_at").distinct().orderBy("landed_at").collect()]
+def product_cutoffs(lines: DataFrame) -> list[dt.datetime]:
+    """Month-end cutoffs over the landing times of the product files.
+
+    One merge per landing month keeps the number of jobs bounded by the
+    months covered, not by the number of files or landings.
+    """
+    return month_end_cutoffs(lines.where(~F.col("file_name").startswith(SALES_FILE_PREFIX)))
 
 
 def product_catalog_upsert(spark: SparkSession, base: str) -> DataFrame:
     """A product catalog in which later product files replace earlier versions.
 
-    Applies each landing of product files, oldest first, to a fresh stored
-    catalog below the checkpoint folder and reads the result back.
+    Applies the product files of each landing month, oldest first, to a fresh
+    stored catalog below the checkpoint folder and reads the result back.
     """
     lines = read_landed_lines(spark, base, "shop_lines")
     root = scratch_path(spark, "product-catalog")
-    for landed in product_landings(lines):
-        upsert_product_catalog(spark, root, lines.where(F.col("landed_at") <= _ntz(landed)))
+    for cutoff in product_cutoffs(lines):
+        upsert_product_catalog(spark, root, lines.where(F.col("landed_at") <= _ntz(cutoff)))
     return stored_product_catalog(spark, root)
 
 
@@ -252,13 +255,13 @@ def stored_product_history(spark: SparkSession, root: str) -> DataFrame:
 def product_version_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of each product with the period it was current.
 
-    Merges each landing of product files, oldest first, into a fresh stored
-    history below the checkpoint folder and reads the history back.
+    Merges the product files of each landing month, oldest first, into a
+    fresh stored history below the checkpoint folder and reads it back.
     """
     lines = read_landed_lines(spark, base, "shop_lines")
     root = scratch_path(spark, "product-history")
-    for landed in product_landings(lines):
-        merge_product_history(spark, root, lines.where(F.col("landed_at") <= _ntz(landed)))
+    for cutoff in product_cutoffs(lines):
+        merge_product_history(spark, root, lines.where(F.col("landed_at") <= _ntz(cutoff)))
     return stored_product_history(spark, root)
 
 
