@@ -203,6 +203,8 @@ def greedy_bins(items: DataFrame, order_by: list[str], size: str, limit: int,
         jump, reached = materialize(squared), grown
         if done:
             break
+    # The chain only moves forward, so it enters each chunk at most once:
+    # ``reached`` holds at most one node per chunk, bounded by the partition count.
     flagged = chunks.join(F.broadcast(reached.withColumn("entry", F.lit(True))), "idx", "left")
     flagged = flagged.select("chunk", "idx", "nxt", F.coalesce("entry", F.lit(False)).alias("entry"))
     # The broadcast join keeps the stored chunk partitioning, so each chunk is
