@@ -1,8 +1,15 @@
 """Building-block queries against reference SQL, and the writers' read-backs."""
 
+import glob
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
-from millrace.plans import access, blocks
+from millrace.jobs import FLOW_LINE
+from millrace.plans import access, blocks, files, traffic
+from millrace.sinks.output import write_sorted_shards
+from millrace.sources.files import read_whole_files
 from tests.conftest import assert_same_rows, rows_of, sql_rows
 
 CASES = [
@@ -38,7 +45,38 @@ def test_rerun_drops_the_vanished_country(spark, mid_dir):
 
 def test_archive_keeps_every_visible_file(spark, mid_dir):
     archived = {r.path: (r.bytes, r.md5) for r in blocks.archived_small_files(spark, mid_dir).collect()}
-    from millrace.plans import files
     inventory = {r.path: (r.bytes, r.md5) for r in files.file_inventory(spark, mid_dir).collect()
                  if not r.hidden}
     assert archived == inventory
+
+
+def test_shard_outputs_hold_the_routed_totals(spark, mid_dir):
+    expected = {(f"shard={r.shard}", FLOW_LINE % (r.phone, r.up_flow, r.down_flow, r.total_flow))
+                for r in traffic.traffic_totals_by_province(spark, mid_dir).collect()}
+    assert {(r.output, r.line) for r in blocks.province_shard_outputs(spark, mid_dir).collect()} == expected
+
+
+def test_sorted_shards_are_in_key_order_within_each_folder(spark, scratch):
+    rows = [(f"{p:03d}{n:08d}", p % 3) for p in (135, 137, 138, 139) for n in (9, 1, 5, 1)]
+    df = spark.createDataFrame(rows, "phone string, shard int")
+    out = os.path.join(scratch, "shards")
+    write_sorted_shards(df, out, "shard", ["phone"], F.col("phone"), 3, files_per_shard=2)
+    for shard in range(3):
+        parts = sorted(glob.glob(os.path.join(out, f"shard={shard}", "part-*")))
+        lines = [line.rstrip("\n") for part in parts for line in open(part)]
+        assert lines == sorted(phone for phone, s in rows if s == shard)
+
+
+def test_whole_files_keep_exact_bytes_and_empty_files(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(root, "deeper"))
+    # Made-up file contents for the test: text, raw non-UTF-8 bytes and nothing.
+    contents = {"a.txt": b"one\ntwo\n", "deeper/b.bin": bytes(range(256)) * 3, "deeper/empty.txt": b""}
+    for name, data in contents.items():
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(data)
+    with open(os.path.join(root, "_hidden.txt"), "wb") as f:
+        f.write(b"skipped")
+    got = {os.path.relpath(r.path.removeprefix("file:"), root): bytes(r.content)
+           for r in read_whole_files(spark, root).collect()}
+    assert got == contents
