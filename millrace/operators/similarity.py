@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,34 @@ def minhash_band_keys(shingles: DataFrame, bands: int, rows: int) -> DataFrame:
     The i-th MinHash of a set is the minimum of ``xxhash64(shingle, i)`` over
     its shingles; ``rows`` consecutive values hash into one band key. Shingles
     are exploded and minimized with a hash aggregation, so only one row of
-    minima per content and task crosses the shuffle.
+    minima per content and task crosses the shuffle. Returns ``cid, n`` (the
+    set size, counted in the same aggregation), ``band`` and ``key``.
     """
     exploded = shingles.select("cid", F.explode("shingles").alias("s"))
     minima = exploded.groupBy("cid").agg(
+        F.count(F.lit(1)).alias("n"),
         *[F.min(F.xxhash64("s", F.lit(i))).alias(f"m{i}") for i in range(bands * rows)])
     keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("key"))
         for b in range(bands)])
-    return minima.select("cid", F.explode(keys).alias("bk")).select("cid", "bk.band", "bk.key")
+    return minima.select("cid", "n", F.explode(keys).alias("bk")).select("cid", "n", "bk.band", "bk.key")
+
+
+def size_class(n: F.Column, threshold: float) -> F.Column:
+    """Class of a set size such that sets able to reach ``threshold`` are at
+    most one class apart.
+
+    Jaccard similarity is at most ``min(|A|, |B|) / max(|A|, |B|)``, so sizes of
+    a qualifying pair differ by at most a factor ``1 / threshold``: with classes
+    of width ``log(1 / threshold)`` in log size, their classes differ by at
+    most one. The width is widened by a relative 1e-9 so that rounding in the
+    logarithms never puts a pair at the exact ratio two classes apart. At
+    threshold 1 the class is the size itself.
+    """
+    if threshold >= 1:
+        return n.cast("long")
+    return F.floor(F.log(n.cast("double")) / F.lit(math.log(1 / threshold) * (1 + 1e-9)))
 
 
 def similar_pairs(contents: DataFrame, threshold: float, bands: int = 20, rows: int = 4,
@@ -42,16 +62,24 @@ def similar_pairs(contents: DataFrame, threshold: float, bands: int = 20, rows:
 
     Candidates share at least one MinHash band (a pair with similarity J is a
     candidate with probability ``1 - (1 - J**rows)**bands``: above 0.9999 at
-    J = 0.8 for the defaults). Each candidate's Jaccard similarity is then
+    J = 0.8 for the defaults) and adjacent size classes, which drops only
+    pairs that cannot reach the threshold. Each candidate's Jaccard similarity is then
     computed exactly from the two shingle sets. Returns ``cid_a < cid_b`` and
     ``similarity``.
     """
     sets = shingle_sets(contents, width)
-    keys = minhash_band_keys(sets, bands, rows)
-    a, b = keys.alias("a"), keys.alias("b")
-    candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                         & (F.col("a.cid") < F.col("b.cid")))
-                  .select(F.col("a.cid").alias("cid_a"), F.col("b.cid").alias("cid_b"))
+    keys = minhash_band_keys(sets, bands, rows).withColumn("cls", size_class(F.col("n"), threshold))
+    # Each content probes its own size class and the one below, so a bucket
+    # pairs only contents whose sizes allow the threshold. Within one class a
+    # pair is kept once by cid order; across classes the smaller class is a.
+    a = keys.select("cid", "band", "key", "cls").alias("a")
+    b = keys.select("cid", "band", "key", "cls",
+                    F.explode(F.array(F.col("cls"), F.col("cls") - 1)).alias("probe")).alias("b")
+    on = ((F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
+          & (F.col("a.cls") == F.col("b.probe"))
+          & ((F.col("b.probe") != F.col("b.cls")) | (F.col("a.cid") < F.col("b.cid"))))
+    candidates = (a.join(b, on)
+                  .select(F.least("a.cid", "b.cid").alias("cid_a"), F.greatest("a.cid", "b.cid").alias("cid_b"))
                   .distinct())
     left = sets.select(F.col("cid").alias("cid_a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("cid").alias("cid_b"), F.col("shingles").alias("sb"))

@@ -173,3 +173,17 @@ def test_category_model_accuracy_on_the_largest_tables(spark):
     joined = predicted.join(truth, "product_id")
     accuracy = joined.agg(F.avg((F.col("predicted_category") == F.col("category_id")).cast("double"))).first()[0]
     assert accuracy >= 0.70
+
+
+def test_similar_pairs_across_size_classes(spark):
+    # Made-up contents whose sizes straddle size-class borders: each longer text
+    # extends the one before by a few tokens, so neighbours stay above 0.8.
+    words = [f"w{i:04d} " for i in range(2000)]
+    cuts = [300, 330, 360, 400, 440, 480, 530, 600, 1200]
+    rows = [(f"t{n:04d}", "".join(words[:n]).encode()) for n in cuts]
+    df = spark.createDataFrame(rows, "cid string, content binary")
+    sets = {cid: _shingles(data) for cid, data in rows}
+    wanted = {(a, b) for a, b in itertools.combinations(sorted(sets), 2)
+              if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8}
+    got = {(r.cid_a, r.cid_b) for r in similar_pairs(df, 0.8).collect()}
+    assert wanted and got == wanted
