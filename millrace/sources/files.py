@@ -29,7 +29,7 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content"),
     )
-    listed = [p for p in scanned.inputFiles()]
+    listed = scanned.inputFiles()
     if not listed:
         return files
     listing = spark.createDataFrame([(p,) for p in listed], "uri string").select(
