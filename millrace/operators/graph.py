@@ -23,8 +23,7 @@ def star_edges(memberships: DataFrame, group: str, node: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame,
-                         materialize: Callable[[DataFrame], DataFrame],
-                         max_rounds: int = 100) -> DataFrame:
+                         materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Label each node (column ``node``) with the smallest node of its component.
 
     ``edges`` has columns ``src`` and ``dst``. Every round (1) hooks: for each
@@ -33,7 +32,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     only decrease and always name a node of the same component, and the
     smallest node keeps its own label, so when no label changes every node
     carries its component's minimum. Hooking plus pointer jumping needs a
-    number of rounds logarithmic in the component diameter, not linear.
+    number of rounds logarithmic in the component diameter, not linear. Rounds
+    go on until no label changes, so labels are always final.
 
     ``materialize`` (a checkpoint) stores each round's labels, which cuts the
     lineage so a lost executor never recomputes earlier rounds; the round's
@@ -47,7 +47,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     labels = (nodes.select("node").distinct().join(first_hop, "node", "left")
               .select("node", F.least("node", F.coalesce("nearest", "node")).alias("label")))
     labels = materialize(labels)
-    for _ in range(max_rounds):
+    while True:
         ls = labels.select(F.col("node").alias("src"), F.col("label").alias("ls"))
         ld = labels.select(F.col("node").alias("dst"), F.col("label").alias("ld"))
         ends = edges.join(ls, "src").join(ld, "dst").where(F.col("ls") != F.col("ld"))
@@ -64,5 +64,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("node", "label")
         if changed == 0:
-            break
-    return labels
+            return labels
