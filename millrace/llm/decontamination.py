@@ -53,7 +53,8 @@ def word_rarity(rows: DataFrame, text_col: str, vocabulary: frozenset[bytes]) ->
         for batch in batches:
             for text in batch["text"]:
                 seen.update(filter(vocabulary.__contains__, words_of(text)))
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+        yield pd.DataFrame({"word": pd.Series(list(seen), dtype=object),
+                            "n": pd.Series(list(seen.values()), dtype="int64")})
 
     counted = (rows.select(F.col(text_col).alias("text")).mapInPandas(count, "word binary, n long")
                .groupBy("word").agg(F.sum("n").alias("n")))

@@ -78,11 +78,11 @@ def fit_evidence(examples: DataFrame, text_col: str = "text", bad_col: str = "ba
 
     def document_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, label in zip(batch["text"], batch["label"]):
-                words = list(set(map(str.lower, WORD.findall(text or ""))))
-                yield pd.DataFrame({"word": words, "label": label})
+            words = batch["text"].map(lambda t: sorted(set(map(str.lower, WORD.findall(t or "")))))
+            yield pd.DataFrame({"word": words.astype(object), "label": batch["label"]})
 
-    counts = (examples.mapInPandas(document_words, "word string, label double").groupBy("word")
+    counts = (examples.mapInPandas(document_words, "word array<string>, label double")
+              .select(F.explode("word").alias("word"), "label").groupBy("word")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("bad")).where(F.col("n") >= MIN_DOCUMENTS))
     # How far a word's share of bad documents is from the sample's, in standard deviations.
     rate = bad / total
