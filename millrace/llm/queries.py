@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import decontamination, exact_dedup, packing, quality, simhash
+from millrace.llm import decontamination, exact_dedup, packing, quality, sharding, simhash, warc
+from millrace.session import scratch_path
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -54,3 +55,19 @@ def duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """The training sequence and the place in it of every piece of every document."""
     return packing.pack_documents(_table(spark, base, "documents"), ranks_path())
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to web archives, find them by URL in the index, and read them back."""
+    pages, folder = _table(spark, base, "pages"), scratch_path(spark, "archives")
+    index = warc.write_index(warc.write_archives(pages, folder), f"{folder}/index")
+    found = warc.find_captures(warc.url_keys(pages), index, folder)
+    return warc.read_captures(found, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The shard of 24 and the place in it of every document, with equally many rows in each."""
+    placed = sharding.balanced_shards(_table(spark, base, "documents"), 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
