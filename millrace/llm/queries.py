@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import decontamination, exact_dedup, packing, quality, sharding, simhash, warc
+from millrace.llm import (decontamination, exact_dedup, language_model, licenses, packing, quality, sharding, simhash,
+                          warc)
 from millrace.session import scratch_path
 
 
@@ -71,3 +72,15 @@ def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
     placed = sharding.balanced_shards(_table(spark, base, "documents"), 24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_with_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """The usual licence notices that documents hold."""
+    notices = spark.createDataFrame(list(licenses.NOTICES.items()), "license_id string, text string")
+    return licenses.license_notices(_table(spark, base, "documents"), notices)
+
+
+def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's log-probability by a model learned from six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(_table(spark, base, "documents"), held_out)
