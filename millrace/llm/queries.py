@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import (decontamination, exact_dedup, language_model, licenses, packing, quality, sharding, simhash,
-                          warc)
+                          suffix_dedup, warc)
 from millrace.session import scratch_path
 
 
@@ -84,3 +84,9 @@ def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """Every document's log-probability by a model learned from six sevenths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_texts(_table(spark, base, "documents"), held_out)
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """For every document, how much of it repeats elsewhere, and a digest of the rest."""
+    return suffix_dedup.without_repeats(_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
