@@ -52,14 +52,16 @@ def shingles(hashes: Column, words: int = WORDS) -> Column:
                        lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, words)]))
 
 
+def _smallest_shingle(band: int) -> Column:
+    return F.array_min(F.transform("shingles", lambda s: F.struct(F.xxhash64(s, F.lit(band)), s.alias("s"))))["s"]
+
+
 def notice_shingles(notices: DataFrame) -> DataFrame:
     """``license_id``, distinct shingles and the smallest one in each band."""
     sets = (notices.select("license_id", word_hashes(F.col("text")).alias("hashes"))
             .select("license_id", F.array_distinct(shingles(F.col("hashes"))).alias("shingles"))
             .where(F.size("shingles") > 0))
-    smallest = [F.array_min(F.transform("shingles", lambda s, k=k: F.struct(F.xxhash64(s, F.lit(k)), s.alias("s"))))["s"]
-                for k in range(BANDS)]
-    return sets.withColumn("bands", F.array_distinct(F.array(*smallest)))
+    return sets.withColumn("bands", F.array_distinct(F.array(*map(_smallest_shingle, range(BANDS)))))
 
 
 def license_notices(rows: DataFrame, notices: DataFrame, id_col: str = "doc_id", text_col: str = "text",

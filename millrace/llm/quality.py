@@ -1,9 +1,10 @@
 """Accept or reject documents from their text and from the site that they come from.
 
 The evidence of a text is a logistic regression on words and writing style. It
-is fitted on about ``SAMPLE`` labelled documents, picked by a hash of their text. Its words are a vocabulary
-of at most ``VOCABULARY`` words that occur in at least ``MIN_DOCUMENTS`` of
-them, so one rare word can't decide by a hash collision.
+is fitted on about ``SAMPLE`` labelled documents, picked by a hash of their
+text. Its terms are words and beginnings of words, which catch other forms of a
+word. The vocabulary has the ``VOCABULARY`` most telling terms that occur in at
+least ``MIN_DOCUMENTS`` labelled documents.
 
 The site adds a prior in two levels of empirical Bayes. Each host's share of
 bad documents is shrunk towards the corpus's share, and each path's share
@@ -30,9 +31,9 @@ from millrace.llm.common import stored
 
 SAMPLE = 20_000
 VOCABULARY = 4_000
-MIN_DOCUMENTS = 8
+MIN_DOCUMENTS = 5
 SHRINKAGE = 50.0
-THRESHOLD = 0.5
+THRESHOLD = 0.3
 
 WORD = re.compile(r"[^\W_]+")
 
@@ -49,13 +50,19 @@ def style(text: str, words: list[str]) -> list[float]:
             min(1.0, sum(map(text.count, "!#$%&*|{}<>=")) / count), min(1.0, 10 / count)]
 
 
+def terms(words: list[str]) -> set[str]:
+    """The different words, lower-cased, and their first four and five letters."""
+    found = set(map(str.lower, words))
+    return found.union([w[:4] + "*" for w in found if len(w) > 4], [w[:5] + "*" for w in found if len(w) > 5])
+
+
 def features(text: str | None, places: dict[str, int]) -> np.ndarray:
-    """Style shares, then a 1 for each vocabulary word that the text has."""
+    """Style shares, then a 1 for each vocabulary term that the text has."""
     words = WORD.findall(text or "")
     shares = style(text or "", words)
     row = np.zeros(len(shares) + len(places), np.float32)
     row[:len(shares)] = shares
-    found = [places[w] for w in set(map(str.lower, words)) if w in places]
+    found = [places[w] for w in terms(words) if w in places]
     row[[len(shares) + i for i in found]] = 1
     return row
 
@@ -78,7 +85,7 @@ def fit_evidence(examples: DataFrame, text_col: str = "text", bad_col: str = "ba
 
     def document_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = batch["text"].map(lambda t: sorted(set(map(str.lower, WORD.findall(t or "")))))
+            words = batch["text"].map(lambda t: sorted(terms(WORD.findall(t or ""))))
             yield pd.DataFrame({"word": words.astype(object), "label": batch["label"]})
 
     counts = (examples.mapInPandas(document_words, "word array<string>, label double")
@@ -95,7 +102,8 @@ def fit_evidence(examples: DataFrame, text_col: str = "text", bad_col: str = "ba
         return pd.Series([features(t, places) for t in texts])
 
     rows = examples.select("label", array_to_vector(vector("text").cast("array<double>")).alias("features"))
-    model = LogisticRegression(regParam=1e-4, maxIter=60, standardization=False).fit(rows)
+    # The L1 penalty drops terms that tell little, which would add up in long texts.
+    model = LogisticRegression(regParam=3e-4, elasticNetParam=1.0, maxIter=60, standardization=False).fit(rows)
     return {"places": places, "weights": model.coefficients.toArray(), "intercept": model.intercept,
             "prior": float(np.log(bad / (total - bad)))}
 
