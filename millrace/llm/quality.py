@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -38,33 +40,40 @@ THRESHOLD = 0.3
 WORD = re.compile(r"[^\W_]+")
 
 
+CACHED_WORDS = 200_000
+
+
 def style(text: str, words: list[str]) -> list[float]:
     """Shares, between 0 and 1, that tell prose from other text."""
     size, count = max(1, len(text)), max(1, len(words))
-    letters = sum(map(len, words))
-    upper = sum(1 for w in words if len(w) > 1 and w.isupper())
-    same = sum(1 for a, b in zip(words, words[1:]) if a == b)
     lines = text.split("\n")
-    return [upper / count, same / count, len(set(words)) / count, letters / size,
-            sum(w.isdigit() for w in words) / count, len(set(lines)) / len(lines),
+    return [sum(map(str.isupper, words)) / count, sum(map(eq, words, words[1:])) / count, len(set(words)) / count,
+            len("".join(words)) / size, sum(map(str.isdigit, words)) / count, len(set(lines)) / len(lines),
             min(1.0, sum(map(text.count, "!#$%&*|{}<>=")) / count), min(1.0, 10 / count)]
 
 
-def terms(words: list[str]) -> set[str]:
-    """The different words, lower-cased, and their first four and five letters."""
-    found = set(map(str.lower, words))
-    return found.union([w[:4] + "*" for w in found if len(w) > 4], [w[:5] + "*" for w in found if len(w) > 5])
+def terms(word: str) -> tuple[str, ...]:
+    """A word in lower case, and its first four and five letters if it is longer."""
+    word = word.lower()
+    return (word, word[:4] + "*", word[:5] + "*")[:max(1, min(3, len(word) - 2)) if len(word) > 4 else 1]
+
 
+class Vocabulary(dict):
+    """For each word, the places of its terms; remembered for words seen before."""
 
-def features(text: str | None, places: dict[str, int]) -> np.ndarray:
-    """Style shares, then a 1 for each vocabulary term that the text has."""
-    words = WORD.findall(text or "")
-    shares = style(text or "", words)
-    row = np.zeros(len(shares) + len(places), np.float32)
-    row[:len(shares)] = shares
-    found = [places[w] for w in terms(words) if w in places]
-    row[[len(shares) + i for i in found]] = 1
-    return row
+    def __init__(self, places: dict[str, int]):
+        self.places = places
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        found = self[word] = tuple(self.places[t] for t in terms(word) if t in self.places)
+        return found
+
+    def features(self, text: str | None) -> tuple[list[float], list[int]]:
+        """Style shares, and the places of the vocabulary terms that the text has."""
+        words = WORD.findall(text or "")
+        return style(text or "", words), list(set(chain.from_iterable(map(self.__getitem__, set(words)))))
 
 
 def fit_evidence(examples: DataFrame, text_col: str = "text", bad_col: str = "bad",
@@ -85,7 +94,7 @@ def fit_evidence(examples: DataFrame, text_col: str = "text", bad_col: str = "ba
 
     def document_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = batch["text"].map(lambda t: sorted(terms(WORD.findall(t or ""))))
+            words = batch["text"].map(lambda t: sorted(set(chain.from_iterable(map(terms, WORD.findall(t or ""))))))
             yield pd.DataFrame({"word": words.astype(object), "label": batch["label"]})
 
     counts = (examples.mapInPandas(document_words, "word array<string>, label double")
@@ -99,7 +108,13 @@ def fit_evidence(examples: DataFrame, text_col: str = "text", bad_col: str = "ba
 
     @F.pandas_udf("array<float>")
     def vector(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t, places) for t in texts])
+        vocabulary, rows = Vocabulary(places), []
+        for shares, found in map(vocabulary.features, texts):
+            row = np.zeros(len(shares) + len(places), np.float32)
+            row[:len(shares)] = shares
+            row[[len(shares) + i for i in found]] = 1
+            rows.append(row)
+        return pd.Series(rows)
 
     rows = examples.select("label", array_to_vector(vector("text").cast("array<double>")).alias("features"))
     # The L1 penalty drops terms that tell little, which would add up in long texts.
@@ -108,12 +123,8 @@ def fit_evidence(examples: DataFrame, text_col: str = "text", bad_col: str = "ba
             "prior": float(np.log(bad / (total - bad)))}
 
 
-def with_posterior(rows: DataFrame, model: dict, text_col: str = "text", host_col: str = "source",
-                   path_col: str = "lang", shrinkage: float = SHRINKAGE) -> DataFrame:
-    """``rows`` with ``__evidence``, ``__site_share`` and ``__bad``, the posterior probability.
-
-    Null hosts and null paths are sites of their own. A null text counts as empty.
-    """
+def with_evidence(rows: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
+    """``rows`` with ``__evidence``, the log-odds that the text gives. A null text counts as empty."""
     held = rows.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -121,11 +132,21 @@ def with_posterior(rows: DataFrame, model: dict, text_col: str = "text", host_co
         m = held.value
         if m["weights"] is None:
             return pd.Series(np.zeros(len(texts)))
-        return pd.Series([float(features(t, m["places"]) @ m["weights"]) + m["intercept"] - m["prior"]
-                          for t in texts], dtype="float64")
+        vocabulary, styles = Vocabulary(m["places"]), len(m["weights"]) - len(m["places"])
+        shares, found = m["weights"][:styles], m["weights"][styles:]
+        return pd.Series([m["intercept"] - m["prior"] + shares @ own + sum(found[i] for i in places)
+                          for own, places in map(vocabulary.features, texts)], dtype="float64")
+
+    return rows.withColumn("__evidence", evidence(F.col(text_col)))
+
 
+def with_posterior(scored: DataFrame, model: dict, host_col: str = "source", path_col: str = "lang",
+                   shrinkage: float = SHRINKAGE) -> DataFrame:
+    """Stored rows with ``__evidence``, and ``__site_share`` and ``__bad``, the posterior probability.
+
+    Null hosts and null paths are sites of their own.
+    """
     prior = F.lit(model["prior"])
-    scored = rows.withColumn("__evidence", evidence(F.col(text_col)))
     site = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n)
             for c, n in ((host_col, "__host"), (path_col, "__path"))]
     paths = stored(scored.select(*site, (1 / (1 + F.exp(-prior - F.col("__evidence")))).alias("p"))
@@ -149,7 +170,8 @@ def quality_report(rows: DataFrame, model: dict, id_col: str = "doc_id", text_co
     """One row per document: the text's log-odds, its site's share of bad ones, and the decision."""
     slim = rows.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                        F.col(host_col).alias("host"), F.col(path_col).alias("path"))
-    return (with_posterior(slim, model, "text", "host", "path")
+    scored = stored(with_evidence(slim, model).drop("text"), "text-evidence")
+    return (with_posterior(scored, model, "host", "path")
             .select("doc_id", F.col("__evidence").alias("text_log_odds"), F.col("__site_share").alias("site_share"),
                     F.col("__bad").alias("bad_probability"), (F.col("__bad") < threshold).alias("kept")))
 
@@ -157,5 +179,6 @@ def quality_report(rows: DataFrame, model: dict, id_col: str = "doc_id", text_co
 def accepted(rows: DataFrame, model: dict, text_col: str = "text", host_col: str = "source",
              path_col: str = "lang", threshold: float = THRESHOLD) -> DataFrame:
     """The documents that are not rejected, with all their columns."""
-    return (with_posterior(rows, model, text_col, host_col, path_col)
+    scored = stored(with_evidence(rows, model, text_col), "text-evidence")
+    return (with_posterior(scored, model, host_col, path_col)
             .where(F.col("__bad") < threshold).drop("__evidence", "__site_share", "__bad"))

@@ -149,8 +149,8 @@ def test_quality_shrinks_small_sites_and_takes_odd_rows(spark):
     model = quality.fit_evidence(rows.withColumn("bad", (F.col("doc_id") % 2 == 0).cast("int")))
     one_class = quality.fit_evidence(rows.withColumn("bad", F.lit(0)))
     skewed = rows.where("source is not null or doc_id % 2 = 0")
-    share = {r.host: r.s for r in quality.with_posterior(skewed.withColumnRenamed("source", "host"), model, host_col="host")
-             .groupBy("host").agg(F.max("__site_share").alias("s")).collect()}
+    share = {r.source: r.s for r in quality.with_posterior(quality.with_evidence(skewed, model), model)
+             .groupBy("source").agg(F.max("__site_share").alias("s")).collect()}
     assert share["big"] < share[None] < 0.75  # five bad documents alone would be a share of 1
     for fitted in (model, one_class):
         assert quality.quality_report(table(spark, ODD), fitted).count() == len(ODD)
