@@ -55,7 +55,7 @@ def style(text: str, words: list[str]) -> list[float]:
 def terms(word: str) -> tuple[str, ...]:
     """A word in lower case, and its first four and five letters if it is longer."""
     word = word.lower()
-    return (word, word[:4] + "*", word[:5] + "*")[:max(1, min(3, len(word) - 2)) if len(word) > 4 else 1]
+    return (word, word[:4] + "*", word[:5] + "*") if len(word) > 4 else (word,)
 
 
 class Vocabulary(dict):
