@@ -80,6 +80,11 @@ def local_datetime(col: Column) -> Column:
     return F.when(col.rlike(LOCAL_DATETIME_TEXT), col.try_cast("timestamp_ntz"))
 
 
+def decoded_uri(uri: Column) -> Column:
+    """A file URI with its percent escapes decoded; a plus sign stays one."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def base_name(path: Column) -> Column:
     """The text after the last ``/`` of a path."""
     return F.regexp_extract(path, "([^/]*)\\z", 1)
@@ -87,7 +92,7 @@ def base_name(path: Column) -> Column:
 
 def parent_directory(path: Column) -> Column:
     """The path up to, not including, its last ``/`` (empty when it has none)."""
-    return F.regexp_extract(path, "^(.*)/[^/]*\\z", 1)
+    return F.regexp_extract(path, "(?s)^(.*)/[^/]*\\z", 1)
 
 
 def is_hidden_name(name: Column) -> Column:

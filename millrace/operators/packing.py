@@ -164,7 +164,7 @@ def _start_marker():
 
 def greedy_bins(items: DataFrame, order_by: list[str], size: str, limit: int,
                 materialize: Callable[[DataFrame], DataFrame],
-                partitions: int | None = None, max_rounds: int = 64) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Greedy in-order packing of ``items`` into bins of at most ``limit`` ``size``.
 
     An item joins the current bin if the bin is empty or its size still fits,
@@ -194,7 +194,7 @@ def greedy_bins(items: DataFrame, order_by: list[str], size: str, limit: int,
              .unionByName(chunks.where(F.col("idx") == 0).select("idx")).distinct())
     jump = materialize(chunks.join(heads, "idx").select("idx", F.col("exit_node").alias("to")))
     reached = materialize(jump.where(F.col("idx") == 0).select("idx"))
-    for _ in range(max_rounds):
+    while True:
         found = reached.join(jump, "idx").where(F.col("to") < total).select(F.col("to").alias("idx"))
         grown = materialize(reached.unionByName(found).distinct())
         ahead = jump.select(F.col("idx").alias("to"), F.col("to").alias("to2"))

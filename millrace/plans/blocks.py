@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import decoded_uri
 from millrace.jobs import COUNT_LINE, FLOW_LINE, PROVINCE_SHARDS
 from millrace.operators.aggregate import count_by_key
 from millrace.operators.rank import top_per_group
@@ -86,7 +87,7 @@ def order_max_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def _read_back_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path)
-    folder = F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), "/([^/]*)/[^/]*\\z", 1)
+    folder = F.regexp_extract(decoded_uri(F.col("_metadata.file_path")), "/([^/]*)/[^/]*\\z", 1)
     return text.select(folder.alias("output"), F.col("value").alias("line"))
 
 

@@ -219,18 +219,11 @@ def product_versions(lines: DataFrame) -> DataFrame:
         F.lead("landed_at").over(order).alias("valid_to"))
 
 
-def _version_starts(lines: DataFrame) -> DataFrame:
-    order = Window.partitionBy("product_id").orderBy("landed_at", "file_name", "byte_offset")
-    values = F.struct(*PRODUCT_VALUES)
-    return lines.withColumn("_prev", F.lag(values).over(order)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != values)).drop("_prev")
-
-
 def merge_product_history(spark: SparkSession, root: str, lines: DataFrame) -> bool:
     """Add product lines of files not applied yet to the stored history.
 
-    Deltas keep the new lines; compaction keeps only the lines that start a
-    version, which describe the same history. Returns False when no file is new.
+    All lines are kept, as a file that arrives late can fall between two equal
+    lines and start a version there. Returns False when no file is new.
     """
     fresh = _new_product_lines(spark, root, lines)
     if fresh.limit(1).count() == 0:
@@ -243,7 +236,7 @@ def merge_product_history(spark: SparkSession, root: str, lines: DataFrame) -> b
     }
     commit_run(spark, root, parts, {})
     if _deltas_since_base(spark, root) > COMPACT_AFTER:
-        _compact(spark, root, "lines", PRODUCT_LINE_SCHEMA, _version_starts, {})
+        _compact(spark, root, "lines", PRODUCT_LINE_SCHEMA, _kept, {})
     return True
 
 

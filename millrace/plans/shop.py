@@ -266,6 +266,8 @@ def category_from_product_name(spark: SparkSession, base: str, holdout_modulus:
     held = F.when(digits != "", F.pmod(digits.cast("decimal(38,0)"), F.lit(holdout_modulus)) == 0)
     catalog = cut_lineage(catalog.withColumn("held_out", F.coalesce(held, F.lit(False))))
     train = catalog.where(~F.col("held_out") & F.col("category_id").isNotNull())
+    if train.isEmpty():
+        return spark.createDataFrame([], "product_id string, predicted_category int")
     model = train_text_classifier(train, "product_name", "category_id")
     scored = predict_text_classifier(model, catalog.where("held_out"), "product_name")
     return scored.select("product_id", F.col("prediction").alias("predicted_category"))

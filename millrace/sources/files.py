@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import decoded_uri
+
 FILE_COLUMNS = ["path", "modified_at", "content"]
 
 
@@ -33,7 +35,7 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     if not listed:
         return files
     listing = spark.createDataFrame([(p,) for p in listed], "uri string").select(
-        F.regexp_replace(F.url_decode(F.col("uri")), "^file:///", "file:/").alias("path"))
+        F.regexp_replace(decoded_uri(F.col("uri")), "^file:///", "file:/").alias("path"))
     missing = listing.join(files.select("path"), "path", "left_anti")
     empty = missing.select(
         "path",

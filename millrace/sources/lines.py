@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.text import base_name
+from millrace.functions.text import base_name, decoded_uri
 
 LINE_COLUMNS = ["file_name", "byte_offset", "landed_at", "line"]
 
@@ -31,27 +31,9 @@ def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(base, table))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A few-split input is small (a large one has many file splits), so a
-    round-robin repartition costs little and lets the text parsing that
-    follows run on every core; inputs with enough splits are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_landed_lines(spark: SparkSession, base: str, table: str, spread: bool = True) -> DataFrame:
-    """Read a landed line table, projected to the four line columns.
-
-    ``spread`` spreads a few-split scan over all cores before the (costly)
-    parsing; callers doing only cheap per-line work pass False.
-    """
-    lines = read_table(spark, base, table).select(*LINE_COLUMNS)
-    return spread_small_scan(lines) if spread else lines
+def read_landed_lines(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """Read a landed line table, projected to the four line columns."""
+    return read_table(spark, base, table).select(*LINE_COLUMNS)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -65,7 +47,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.text(path)
     return df.select(
-        base_name(F.url_decode(F.col("_metadata.file_path"))).alias("file_name"),
+        base_name(decoded_uri(F.col("_metadata.file_path"))).alias("file_name"),
         F.monotonically_increasing_id().alias("byte_offset"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("value").alias("line"),
