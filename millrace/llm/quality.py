@@ -25,6 +25,7 @@ from operator import eq
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,19 +105,20 @@ def fit_evidence(examples: DataFrame, text_col: str = "text", bad_col: str = "ba
     rate = bad / total
     surprise = F.abs(F.col("bad") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
     chosen = counts.orderBy(surprise.desc(), "word").limit(VOCABULARY).collect()
-    places = {r.word: i for i, r in enumerate(chosen)}
-
-    @F.pandas_udf("array<float>")
-    def vector(texts: pd.Series) -> pd.Series:
-        vocabulary, rows = Vocabulary(places), []
-        for shares, found in map(vocabulary.features, texts):
-            row = np.zeros(len(shares) + len(places), np.float32)
-            row[:len(shares)] = shares
-            row[[len(shares) + i for i in found]] = 1
-            rows.append(row)
-        return pd.Series(rows)
-
-    rows = examples.select("label", array_to_vector(vector("text").cast("array<double>")).alias("features"))
+    places = {r.word: i for i, r in enumerate(chosen)} or {"": 0}  # no term is empty
+
+    @F.pandas_udf("style array<double>, found array<string>")
+    def described(texts: pd.Series) -> pd.DataFrame:
+        vocabulary, names = Vocabulary(places), list(places)
+        return pd.DataFrame([(shares, [names[i] for i in found]) for shares, found in map(vocabulary.features, texts)],
+                            columns=["style", "found"])
+
+    rows = examples.select("label", described("text").alias("d")).select(
+        "label", array_to_vector("d.style").alias("style"), F.col("d.found").alias("found"))
+    terms_model = CountVectorizerModel.from_vocabulary(list(places), inputCol="found", outputCol="terms")
+    assembler = VectorAssembler(inputCols=["style", "terms"], outputCol="features")
+    sized = VectorSizeHint(inputCol="style", size=len(style("", []))).transform(terms_model.transform(rows))
+    rows = assembler.transform(sized)
     # The L1 penalty drops terms that tell little, which would add up in long texts.
     model = LogisticRegression(regParam=3e-4, elasticNetParam=1.0, maxIter=60, standardization=False).fit(rows)
     return {"places": places, "weights": model.coefficients.toArray(), "intercept": model.intercept,
