@@ -54,7 +54,6 @@ ORDER_LINE = "OrderBean{itemId=%s, amount=%s}"
 SALE_LINE = ("InfoBean{orderId=%s, dateString='%s', pId='%s', amount=%s, pName='%s', "
              "categoryId=%s, price=%s, flag='0'}")
 
-PROVINCE_SHARDS = 5
 ORDER_SHARDS = 2
 
 
@@ -86,11 +85,11 @@ def country_occurrences_job(spark: SparkSession, input_path: str, output_path: s
 
 
 def traffic_totals_job(spark: SparkSession, input_path: str, output_path: str,
-                       num_files: int = 1) -> DataFrame:
+                       num_files: int | None = None) -> DataFrame:
     """Per-phone totals as one report sorted by phone.
 
-    ``num_files`` > 1 writes range-partitioned part files that together keep
-    the phone order, so a large report is written in parallel.
+    The part files together keep the phone order. Their number follows the
+    size of the report unless ``num_files`` is given.
     """
     guard_paths(spark, [input_path], output_path)
     parsed = parse_flow(read_lines(spark, input_path))
@@ -112,7 +111,7 @@ def traffic_totals_by_province_job(spark: SparkSession, input_path: str,
     parsed = reject(parsed, F.length("phone") < 3, "phone shorter than 3 characters")
     totals = route_by_prefix(phone_totals(valid_rows(parsed, FLOW_COLUMNS)), "phone",
                              PROVINCE_PREFIXES, 3, OTHER_PROVINCE, "shard")
-    write_sorted_shards(totals, output_path, "shard", ["phone"], _flow_line(), PROVINCE_SHARDS)
+    write_sorted_shards(totals, output_path, "shard", ["phone"], _flow_line())
     write_quarantine(invalid_rows(parsed), output_path)
     return totals
 
@@ -123,7 +122,7 @@ def order_max_amount_job(spark: SparkSession, input_path: str, output_path: str)
     parsed = parse_amount(read_lines(spark, input_path))
     best = max_amount_per_order(valid_rows(parsed, AMOUNT_COLUMNS), ORDER_SHARDS)
     line = F.format_string(ORDER_LINE, "order_id", F.col("amount").cast("string"))
-    write_sorted_shards(best, output_path, "shard", ["order_id"], line, ORDER_SHARDS)
+    write_sorted_shards(best, output_path, "shard", ["order_id"], line)
     write_quarantine(invalid_rows(parsed), output_path)
     return best
 
@@ -136,7 +135,7 @@ def read_files(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def compact_small_files_job(spark: SparkSession, input_path: str, output_path: str,
-                            num_files: int = 1, fmt: str = "parquet") -> DataFrame:
+                            num_files: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Pack the visible files of a folder into archives of (path, bytes) in path order."""
     guard_paths(spark, [input_path], output_path)
     files = visible_files(read_files(spark, input_path)).select("path", "content")
@@ -155,12 +154,12 @@ def compact_to_sized_archives_job(spark: SparkSession, input_path: str, output_p
 
 
 def enrich_orders_job(spark: SparkSession, input_path: str, output_path: str,
-                      delimiter: str = "\t", num_files: int = 1) -> DataFrame:
+                      delimiter: str = "\t", num_files: int | None = None) -> DataFrame:
     """Sales of a mixed folder joined to product details, one report by product id.
 
     ``delimiter`` may be a regular expression such as ``"[ \\t]+"`` for
-    folders written with spaces instead of tabs. ``num_files`` > 1 writes
-    range-partitioned part files that together keep the product order.
+    folders written with spaces instead of tabs. The part files together keep
+    the product order; ``num_files`` sets their number.
     """
     guard_paths(spark, [input_path], output_path)
     parsed = parse_shop(read_lines(spark, input_path), delimiter=delimiter)

@@ -3,7 +3,6 @@
 from millrace.operators.aggregate import count_by_key, grouping_level, key_occurrences, sum_by_key
 from millrace.operators.join import greatest_per_key, lookup_join
 from millrace.operators.rank import (
-    dense_position,
     sort_within_groups,
     top_n,
     top_n_per_group,
@@ -12,7 +11,7 @@ from millrace.operators.rank import (
 from millrace.operators.route import route_by_hash, route_by_prefix
 
 __all__ = [
-    "count_by_key", "dense_position", "greatest_per_key", "grouping_level",
+    "count_by_key", "greatest_per_key", "grouping_level",
     "key_occurrences", "lookup_join", "route_by_hash", "route_by_prefix",
     "sort_within_groups", "sum_by_key", "top_n", "top_n_per_group", "top_per_group",
 ]

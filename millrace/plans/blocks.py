@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import decoded_uri
-from millrace.jobs import COUNT_LINE, FLOW_LINE, PROVINCE_SHARDS
+from millrace.jobs import COUNT_LINE, FLOW_LINE
 from millrace.operators.aggregate import count_by_key
 from millrace.operators.rank import top_per_group
 from millrace.plans import feeds
@@ -112,7 +112,7 @@ def province_shard_outputs(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "shards")
     line = F.format_string(FLOW_LINE, "phone", "up_flow", "down_flow", "total_flow")
     write_sorted_shards(totals_by_province(feeds.flow(spark, base, keep=routable())), out, "shard", ["phone"],
-                        line, PROVINCE_SHARDS)
+                        line)
     return _read_back_lines(spark, out)
 
 

@@ -139,16 +139,13 @@ def daily_traffic_rollup(spark: SparkSession, base: str) -> DataFrame:
 def phone_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Usage sessions per phone, split at more than thirty minutes of silence.
 
-    Lines are hash-partitioned once on (phone, event day) before
-    de-duplication; the per-timestamp aggregation and the per-day session cut
-    reuse that partitioning, so only the small per-day pieces shuffle again.
+    Lines are de-duplicated by their place in the landed files, where lines
+    without a time are dropped as well. They then collapse to one row per phone
+    and second before the rows of a phone meet, so a busy phone never fills a task.
     """
-    parsed = parse_flow(read_landed_lines(spark, base, "flow_log")).withColumn(
-        "_day", day_of(F.col("event_time")))
-    flow = valid_rows(parsed, FLOW_COLUMNS + ["_day"], keep=timed(), cluster_by=["phone", "_day"])
+    flow = feeds.flow(spark, base, keep=timed())
     flow = flow.withColumn("total_flow", F.col("up_flow").cast("long") + F.col("down_flow"))
-    return sessionize(flow, "phone", "event_time", SESSION_GAP_SECONDS, ["total_flow"],
-                      day="_day").select(
+    return sessionize(flow, "phone", "event_time", SESSION_GAP_SECONDS, ["total_flow"]).select(
         "phone", "session_start", "session_end", "lines", "total_flow")
 
 

@@ -8,8 +8,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every millrace session wants: adaptive execution re-plans shuffles at
-# runtime (coalescing small partitions, splitting skewed join partitions), and a
-# fixed UTC zone keeps timestamp_ntz arithmetic and date() independent of hosts.
+# runtime (coalescing small partitions, splitting skewed join partitions), a
+# fixed UTC zone keeps timestamp_ntz arithmetic and date() independent of hosts,
+# and Spark deletes a checkpoint once nothing refers to it any more.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -37,12 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or keep state (streams, stored tables) write below
     this folder, which on a cluster must be shared storage every executor can
     reach. It is ``spark.checkpoint.dir`` from the session; when that is unset,
-    the context's checkpoint folder, and failing that a ``_checkpoints``
-    folder inside the SQL warehouse, which is shared storage as well.
+    the context's checkpoint folder. A local session may have neither and then
+    uses a ``_checkpoints`` folder inside the SQL warehouse; on a cluster that
+    folder could be local to one machine, so a missing setting is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
     if sc.getCheckpointDir() is None:

@@ -191,24 +191,19 @@ def parse_shop(lines: DataFrame, sales_prefix: str = SALES_FILE_PREFIX,
 NOT_KEPT = -1
 
 
-def valid_rows(parsed: DataFrame, columns: list[str], keep: Column | None = None,
-               cluster_by: list[str] | None = None) -> DataFrame:
+def valid_rows(parsed: DataFrame, columns: list[str], keep: Column | None = None) -> DataFrame:
     """Valid lines, projected to ``columns``, once per (file_name, byte_offset).
 
     ``columns`` must include ``file_name`` and ``byte_offset``. ``keep`` is an
     optional predicate over the typed columns; it is evaluated in the parse
     projection and applied with the validity filter, after de-duplication. A
     filter written on the result instead would be pushed back into the parse
-    and re-run the field split. ``cluster_by`` hash-partitions the lines on
-    those columns before de-duplicating, so a caller that groups or windows by
-    them next needs no further shuffle.
+    and re-run the field split.
     """
     if keep is not None:
         parsed = parsed.withColumn("reason_code", F.when(
             (F.col("reason_code") == 0) & ~F.coalesce(keep, F.lit(False)), F.lit(NOT_KEPT))
             .otherwise(F.col("reason_code")))
-    if cluster_by:
-        parsed = parsed.repartition(*cluster_by)
     once = parsed.groupBy(*columns).agg(F.max("reason_code").alias("_code"))
     return once.where(F.col("_code") == 0).select(*columns)
 

@@ -60,7 +60,7 @@ def test_sorted_shards_are_in_key_order_within_each_folder(spark, scratch):
     rows = [(f"{p:03d}{n:08d}", p % 3) for p in (135, 137, 138, 139) for n in (9, 1, 5, 1)]
     df = spark.createDataFrame(rows, "phone string, shard int")
     out = os.path.join(scratch, "shards")
-    write_sorted_shards(df, out, "shard", ["phone"], F.col("phone"), 3, files_per_shard=2)
+    write_sorted_shards(df, out, "shard", ["phone"], F.col("phone"), num_files=6)
     for shard in range(3):
         parts = sorted(glob.glob(os.path.join(out, f"shard={shard}", "part-*")))
         lines = [line.rstrip("\n") for part in parts for line in open(part)]

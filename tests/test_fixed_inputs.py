@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import parent_directory
 from millrace.operators.graph import connected_components
+from millrace.operators.rank import sort_within_groups
 from millrace.plans import incremental, models, shop
 from millrace.session import cut_lineage
 from millrace.sources.files import read_whole_files
@@ -65,3 +66,11 @@ def test_forecast_follows_weekdays_and_ignores_impossible_dates(spark, scratch):
 
 def test_no_products_give_no_predicted_categories(spark, scratch):
     assert shop.category_from_product_name(spark, shop_folder(spark, scratch, [("p.txt", 0, day(1), "bad")])).count() == 0
+
+
+def test_sort_within_groups_keeps_one_order_across_partitions(spark):
+    rows = [("b", i % 7) for i in range(200)] + [("a", 2), ("a", 5), ("c", 1)]
+    table = spark.createDataFrame(rows, "key string, value int")
+    parts = [p for p in sort_within_groups(table, "key", "value", 4).rdd.glom().collect() if p]
+    assert [tuple(r) for part in parts for r in part] == sorted(rows, key=lambda r: (r[0], -r[1]))
+    assert len(parts) > 1 and max(map(len, parts)) < 200

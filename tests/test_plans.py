@@ -31,11 +31,15 @@ def test_totals_shuffle_twice_with_partial_aggregation(spark, small_dir):
     assert "partial_sum" in text and "partial_max" in text
 
 
-def test_sessions_shuffle_lines_once(spark, small_dir):
-    exchanges = hash_exchanges(plan_text(traffic.phone_sessions(spark, small_dir)))
-    assert len(exchanges) == 2
-    assert exchanges[-1].startswith("phone") and "_day" in exchanges[-1]
-    assert "_day" not in exchanges[0]
+def test_sessions_reduce_lines_before_they_meet_by_phone(spark, small_dir):
+    *later, by_time, lines = hash_exchanges(plan_text(traffic.phone_sessions(spark, small_dir)))
+    assert lines.startswith("file_name")
+    assert by_time.startswith("phone") and "event_time" in by_time
+    assert all("event_time" not in keys for keys in later)
+
+
+def test_redelivered_files_read_each_feed_once(spark, small_dir):
+    assert plan_text(ingest.redelivered_files(spark, small_dir)).count("FileScan") == 4
 
 
 def test_top_k_limits_each_group_before_the_shuffle(spark, small_dir):
