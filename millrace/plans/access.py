@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.text import strict_trim
 from millrace.functions.time import day_of
 from millrace.operators.aggregate import count_by_key, key_occurrences
 from millrace.operators.rank import top_n_per_group
 from millrace.plans import feeds
 from millrace.plans.ingest import ACCESS_CTE
+from millrace.sources.lines import read_landed_lines
+from millrace.sources.rules import LINE_KEY, parse_access, valid_rows
 
 
 def country_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -152,3 +155,48 @@ def nonstandard_countries(spark: SparkSession, base: str) -> DataFrame:
 NONSTANDARD_COUNTRIES_SQL = f"""WITH {ACCESS_CTE}
 SELECT country, count(*) AS lines, count(DISTINCT ip) AS distinct_ips
 FROM access_valid WHERE NOT regexp_full_match(country, '[A-Z]{{2}}') GROUP BY country"""
+
+
+# A quoted request (method, target, protocol), then the status and the size of the answer.
+# The quoted text is the first of its line; anything may follow the size.
+_GAP = " \\t\\r\\n\\x0B\\f"
+REQUEST = (f'^[^"]*"[^"{_GAP}]+ ([^"{_GAP}]+) [^"{_GAP}]+"[{_GAP}]+([0-9]{{3}})[{_GAP}]+([0-9]{{1,18}})'
+           f'(?:[{_GAP}]|\\z)')
+
+
+def page_request_report(spark: SparkSession, base: str) -> DataFrame:
+    """Requests, errors, bytes sent and distinct visitors of every page.
+
+    A page is a request's target without its query string. Lines without a
+    request, status and size are left out. Visitors are counted after an
+    aggregation on (page, ip), so a busy page is spread over many tasks.
+    """
+    lines = parse_access(read_landed_lines(spark, base, "access_log"))
+    target, status, size = (F.regexp_extract(strict_trim(F.col("line")), REQUEST, i) for i in (1, 2, 3))
+    requests = valid_rows(
+        lines.withColumn("target", target).withColumn("status", status).withColumn("size", size.try_cast("long")),
+        [*LINE_KEY, "ip", "target", "status", "size"], keep=F.col("target") != "")
+    return requests.groupBy(F.substring_index("target", "?", 1).alias("page")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("status").startswith("4"), 1)).alias("client_errors"),
+        F.count(F.when(F.col("status").startswith("5"), 1)).alias("server_errors"),
+        F.sum("size").alias("bytes"),
+        F.count_distinct("ip").alias("visitors"))
+
+
+PAGE_REQUEST_REPORT_SQL = f"""WITH {ACCESS_CTE},
+quoted AS (
+  SELECT f[1] AS ip, string_split(split_part(body, '"', 2), ' ') AS request,
+         substr(body, length(split_part(body, '"', 1)) + length(split_part(body, '"', 2)) + 3) AS tail
+  FROM access_checked WHERE ok AND length(body) - length(replace(body, '"', '')) >= 2),
+answered AS (
+  SELECT ip, request[2] AS target, regexp_split_to_array(tail, '[ \\t\\r\\n\\x0B\\f]+') AS t
+  FROM quoted
+  WHERE len(request) = 3 AND len(list_filter(request, lambda x: regexp_full_match(x, '[^ \\t\\r\\n\\x0B\\f]+'))) = 3)
+SELECT split_part(target, '?', 1) AS page, count(*) AS requests,
+       count(*) FILTER (WHERE t[2][1] = '4') AS client_errors,
+       count(*) FILTER (WHERE t[2][1] = '5') AS server_errors,
+       CAST(sum(CAST(t[3] AS BIGINT)) AS BIGINT) AS bytes, count(DISTINCT ip) AS visitors
+FROM answered
+WHERE t[1] = '' AND regexp_full_match(t[2], '[0-9]{{3}}') AND regexp_full_match(t[3], '[0-9]{{1,18}}')
+GROUP BY 1"""

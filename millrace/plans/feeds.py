@@ -74,3 +74,8 @@ def products(spark: SparkSession, base: str) -> DataFrame:
 def small_files(spark: SparkSession, base: str) -> DataFrame:
     """The small-files table: path, modified_at, content."""
     return read_table(spark, base, "small_files").select("path", "modified_at", "content")
+
+
+def large_files(spark: SparkSession, base: str) -> DataFrame:
+    """The files of the deep folder tree: path, modified_at, content."""
+    return read_table(spark, base, "large_files").select("path", "modified_at", "content")

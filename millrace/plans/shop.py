@@ -12,6 +12,7 @@ from millrace.operators.text_model import predict_text_classifier, train_text_cl
 from millrace.plans import feeds
 from millrace.plans.ingest import SHOP_CTE
 from millrace.session import cut_lineage
+from millrace.sources.rules import products_of, sales_of
 
 PRODUCT_VALUES = ["product_name", "category_id", "price"]
 SALE_COLUMNS = ["order_id", "order_date", "product_id", "quantity"]
@@ -299,3 +300,46 @@ SELECT order_date, count(*) AS sale_lines, CAST(sum(quantity) AS BIGINT) AS quan
 FROM sales_valid
 WHERE NOT regexp_full_match(order_date, '[0-9]{{8}}') OR try_strptime(order_date, '%Y%m%d') IS NULL
 GROUP BY order_date"""
+
+
+def sales_priced_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Every sale with the product version that was current on its sale date.
+
+    A version is the last product line that landed on a day, and holds until
+    the next day with one. A sale falls into at most one version of its
+    product, so the join on product and day adds no rows. Sales without a real
+    date or before the first version keep the defaults of unmatched sales.
+    """
+    shop = feeds.shop(spark, base)
+    values = F.struct("landed_at", "file_name", "byte_offset", *PRODUCT_VALUES)
+    daily = products_of(shop).groupBy("product_id", F.to_date("landed_at").alias("since")).agg(
+        F.max(values).alias("line"))
+    following = Window.partitionBy("product_id").orderBy("since")
+    versions = daily.select("product_id", "since", F.lead("since").over(following).alias("until"),
+                            *[F.col(f"line.{c}").alias(c) for c in PRODUCT_VALUES])
+    day = F.when(F.col("order_date").rlike(SALE_DATE_TEXT), F.try_to_date("order_date", "yyyyMMdd"))
+    sales = sales_of(shop).withColumn("day", day)
+    current = ((sales["product_id"] == versions["product_id"]) & (sales["day"] >= versions["since"])
+               & (versions["until"].isNull() | (sales["day"] < versions["until"])))
+    price = F.coalesce("price", F.lit(0.0).cast("float"))
+    return sales.join(versions, current, "left").select(
+        "file_name", "byte_offset", "order_id", "order_date", sales["product_id"], "quantity", "product_name",
+        F.coalesce("category_id", F.lit(0)).alias("category_id"), price.alias("price"),
+        (F.col("quantity") * price.cast("double")).alias("revenue"))
+
+
+SALES_PRICED_AS_OF_SQL = f"""WITH {SHOP_CTE},
+dated AS (
+  SELECT *, CASE WHEN regexp_full_match(order_date, '[0-9]{{8}}')
+                 THEN CAST(try_strptime(order_date, '%Y%m%d') AS DATE) END AS day
+  FROM sales_valid),
+priced AS (
+  SELECT s.file_name, s.byte_offset,
+         max(struct_pack(landed_at := p.landed_at, file_name := p.file_name, byte_offset := p.byte_offset,
+                         product_name := p.product_name, category_id := p.category_id, price := p.price)) AS v
+  FROM dated s JOIN products_valid p ON p.product_id = s.product_id AND CAST(p.landed_at AS DATE) <= s.day
+  GROUP BY 1, 2)
+SELECT s.file_name, s.byte_offset, order_id, order_date, product_id, quantity, v.product_name AS product_name,
+       coalesce(v.category_id, 0) AS category_id, coalesce(v.price, CAST(0 AS FLOAT)) AS price,
+       quantity * CAST(coalesce(v.price, CAST(0 AS FLOAT)) AS DOUBLE) AS revenue
+FROM dated s LEFT JOIN priced p ON s.file_name = p.file_name AND s.byte_offset = p.byte_offset"""
