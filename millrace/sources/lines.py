@@ -5,15 +5,21 @@ Both give the same shape, one row per text line::
     file_name string, byte_offset bigint, landed_at timestamp_ntz, line string
 
 A landed line table already has this shape (one Parquet table per feed). Raw
-text files are read with Spark's text source; see ``read_text_lines``.
+text files are read with Spark's text source and also have their ``path``; see
+``read_text_lines``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.text import base_name, decoded_uri
+from millrace.functions.text import BYTE_ORDER_MARK, base_name, decoded_uri
 
 LINE_COLUMNS = ["file_name", "byte_offset", "landed_at", "line"]
 
@@ -36,22 +42,73 @@ def read_landed_lines(spark: SparkSession, base: str, table: str) -> DataFrame:
     return read_table(spark, base, table).select(*LINE_COLUMNS)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text file, directory or glob.
+def _located_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut records that end at LF into lines, each with its distance from the start of its split.
+
+    A CR ends a line as well, and a CR before the LF belongs to that line end. The
+    records of a split follow one another; ``split`` tells where the next one starts.
+    """
+    previous, passed = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        pieces = pc.split_pattern(batch["record"], "\r")
+        record = pc.list_parent_indices(pieces).to_numpy()
+        line = pc.list_flatten(pieces)
+        length = pc.binary_length(line).to_numpy(zero_copy_only=False).astype("int64")
+        before = np.cumsum(length + 1) - length - 1
+        split = batch["split"].to_numpy()[record]
+        starts = np.append(split[0] != previous, split[1:] != split[:-1])
+        first = np.maximum.accumulate(np.where(starts, np.arange(len(split)), 0))
+        offset = before - before[first]
+        if not starts[0]:
+            offset[first == 0] += passed
+        previous, passed = split[-1], int(offset[-1] + length[-1] + 1)
+        ends_record = np.append(record[1:] != record[:-1], True)
+        follows_cr = np.append(False, record[1:] == record[:-1])
+        kept = pa.array(np.flatnonzero(~(ends_record & follows_cr & (length == 0))))
+        rows = batch.select(["uri", "split_start", "landed_at"]).take(pc.take(pa.array(record), kept))
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(offset).take(kept), line.take(kept)],
+                                         names=["uri", "split_start", "landed_at", "place", "line"])
+
+
+def read_text_lines(spark: SparkSession, path: str, recursive: bool = False, keep_mark: bool = False) -> DataFrame:
+    """One row per line of a text file, directory or glob, with its file's ``path``.
 
     Line ends may be LF, CRLF or CR; compressed files are decompressed by
-    extension. ``file_name`` is the decoded base name and ``landed_at`` the
-    file's modification time. The text source does not expose byte positions,
-    so ``byte_offset`` holds a line id that is unique within this read; it
-    identifies a line in quarantine output but is not a position in the file.
+    extension. ``file_name`` is the decoded base name, ``landed_at`` the file's
+    modification time and ``byte_offset`` the number of (decompressed) bytes
+    before the line. A byte-order mark counts as bytes of the first line, but is
+    in ``line`` only with ``keep_mark``. A file with nothing else has no lines.
+
+    Spark cuts large files into splits. A first pass adds up the bytes of every
+    split, which gives the places of the splits; the second counts on from there.
     """
-    df = spark.read.text(path)
-    return df.select(
-        base_name(decoded_uri(F.col("_metadata.file_path"))).alias("file_name"),
-        F.monotonically_increasing_id().alias("byte_offset"),
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    records = reader.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("line"),
-    )
+        F.col("value").cast("binary").alias("record"))
+    splits = records.groupBy("uri", "split_start").agg(
+        F.sum(F.octet_length("record").cast("long") + 1).alias("bytes"), F.first("file_size").alias("file_size"))
+    in_file = Window.partitionBy("uri")
+    earlier = in_file.orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    # The last line may lack its LF. Three bytes that no line has are a byte-order mark.
+    unseen = F.col("file_size") - F.sum("bytes").over(in_file)
+    places = splits.select("uri", "split_start", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("split_place"),
+                           F.when(unseen.isin(2, 3), 3).otherwise(0).alias("mark"))
+    lines = records.select("uri", "split_start", "landed_at", "record",
+                           F.xxhash64("uri", "split_start").alias("split")).mapInArrow(
+        _located_lines, "uri string, split_start long, landed_at timestamp_ntz, place long, line binary")
+    place = F.col("split_place") + F.col("place")
+    line = F.col("line").cast("string")
+    if keep_mark:
+        line = F.when((place == 0) & (F.col("mark") > 0), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    return lines.join(places, ["uri", "split_start"]).select(
+        decoded_uri(F.col("uri")).alias("path"), base_name(decoded_uri(F.col("uri"))).alias("file_name"),
+        F.when(place > 0, place + F.col("mark")).otherwise(0).alias("byte_offset"),
+        "landed_at", line.alias("line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

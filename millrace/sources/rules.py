@@ -50,6 +50,11 @@ SHOP_COLUMNS = ["side"] + ORIGIN + [
 SALES_FILE_PREFIX = "order"
 
 
+def file_path(lines: DataFrame) -> list[str]:
+    """``path`` if the lines come from text files, whose base names may repeat in other folders."""
+    return ["path"] if "path" in lines.columns else []
+
+
 def _present(value: Column) -> Column:
     """A field that exists on every valid line, declared non-null.
 
@@ -75,7 +80,7 @@ def _reason(*rules: tuple[Column, str]) -> tuple[Column, Column]:
 def _with_reason(parts: DataFrame, columns: list, rules: list[tuple[Column, str]]) -> DataFrame:
     """Project the typed ``columns`` and the verdict of ``rules`` in one pass."""
     code, label = _reason(*rules)
-    return parts.select(*columns, code.alias("reason_code"), label.alias("reason"))
+    return parts.select(*file_path(parts), *columns, code.alias("reason_code"), label.alias("reason"))
 
 
 def reject(parsed: DataFrame, failed: Column, label: str, code: int = 100) -> DataFrame:
@@ -204,19 +209,20 @@ def valid_rows(parsed: DataFrame, columns: list[str], keep: Column | None = None
         parsed = parsed.withColumn("reason_code", F.when(
             (F.col("reason_code") == 0) & ~F.coalesce(keep, F.lit(False)), F.lit(NOT_KEPT))
             .otherwise(F.col("reason_code")))
-    once = parsed.groupBy(*columns).agg(F.max("reason_code").alias("_code"))
+    once = parsed.groupBy(*file_path(parsed), *columns).agg(F.max("reason_code").alias("_code"))
     return once.where(F.col("_code") == 0).select(*columns)
 
 
 def invalid_rows(parsed: DataFrame) -> DataFrame:
     """Lines that break a rule: ``file_name, byte_offset, line, reason``, once each.
 
+    Lines of text files have their ``path`` as well.
     Only invalid lines carry their text through the de-duplicating shuffle.
     """
     bad_text = F.when(F.col("reason_code") > 0, F.col("line")).alias("line")
-    once = parsed.select("file_name", "byte_offset", bad_text, "reason", "reason_code").groupBy(
-        "file_name", "byte_offset", "line", "reason").agg(F.max("reason_code").alias("_code"))
-    return once.where(F.col("_code") > 0).select("file_name", "byte_offset", "line", "reason")
+    columns = [*file_path(parsed), "file_name", "byte_offset", "line", "reason"]
+    once = parsed.withColumn("line", bad_text).groupBy(*columns).agg(F.max("reason_code").alias("_code"))
+    return once.where(F.col("_code") > 0).select(*columns)
 
 
 def valid_flow(lines: DataFrame, keep: Column | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ from millrace.functions.text import (
     strip_bom,
 )
 from millrace.sources.lines import read_lines
-from millrace.sources.rules import ORIGIN, SALES_FILE_PREFIX, valid_rows
+from millrace.sources.rules import ORIGIN, SALES_FILE_PREFIX, file_path, valid_rows
 
 INT64_TEXT = "^[+-]?[0-9]+\\z"
 
@@ -86,7 +86,7 @@ def parse_table(lines: DataFrame, fields: Column, schema: str | StructType,
     for number, (failed, text) in enumerate(codes, start=1):
         code = F.when(failed, F.lit(number)) if code is None else code.when(failed, F.lit(number))
         label = F.when(failed, F.lit(text)) if label is None else label.when(failed, F.lit(text))
-    return parts.select(*ORIGIN, "line", *columns, code.otherwise(F.lit(0)).alias("reason_code"),
+    return parts.select(*file_path(parts), *ORIGIN, "line", *columns, code.otherwise(F.lit(0)).alias("reason_code"),
                         label.alias("reason"))
 
 

@@ -29,6 +29,30 @@ def test_file_names_keep_plus_and_percent_signs(spark, scratch):
     assert sorted(r.file_name for r in read_text_lines(spark, scratch).collect()) == sorted(names)
 
 
+def test_text_lines_have_their_place_in_the_file(spark, scratch):
+    # Invented log text with every kind of line end; splits of 16 bytes cut through lines.
+    files = {"plain.log": b"one\ntwo two two two two\n\nthree and more text than one split\nlast",
+             "mixed.log": b"\xef\xbb\xbfa b\r\nc\rd\r\r\n\xff\xfe bad bytes\r\n\n", "end.log": b"x\r", "none.log": b""}
+    for name, content in files.items():
+        os.makedirs(os.path.join(scratch, name[0]))
+        with open(os.path.join(scratch, name[0], name), "wb") as f:
+            f.write(content)
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    try:
+        rows = read_text_lines(spark, scratch, recursive=True, keep_mark=True).select(
+            "file_name", "byte_offset", F.col("line").cast("binary")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+    expected = []
+    for name, content in files.items():
+        place = 0
+        for line in content.splitlines(keepends=True):
+            expected.append((name, place, line.rstrip(b"\r\n")))
+            place += len(line)
+    assert sorted((r[0], r[1], bytes(r[2])) for r in rows) == sorted(expected)
+
+
 def test_folder_names_may_hold_line_breaks(spark):
     assert spark.createDataFrame([("/a\nb/c.txt",)], "p string").select(parent_directory(F.col("p"))).first()[0] == "/a\nb"
 
