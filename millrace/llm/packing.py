@@ -15,6 +15,8 @@ gone, and it ends when a pass empties none.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import re
 from array import array
 from collections import defaultdict
@@ -46,10 +48,14 @@ class TokenBytes(dict):
     """Token ids as little-endian 32-bit bytes, remembered by word.
 
     Tokens never span a single space between two words, so a text can be
-    tokenised word by word, each word with the space before it.
+    tokenised word by word, each word with the space before it. ``added`` are
+    texts that are one token wherever they stand, with their ids.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: tuple[tuple[str, int], ...] = ()):
+        self.added = {text: array("I", [i]).tobytes() for text, i in added}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.at_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
                                           mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
@@ -63,14 +69,32 @@ class TokenBytes(dict):
         return ids
 
     def of(self, text: str) -> bytes:
+        if self.at_added and self.at_added.search(text):
+            return b"".join(self.added[part] if i % 2 else self.between(part)
+                            for i, part in enumerate(self.at_added.split(text)))
+        return self.between(text)
+
+    def between(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         if "\0" in text or INNER_SPACE.search(text):
             return array("I", self.encoding.encode_ordinary(text)).tobytes()
         return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
 
 @lru_cache(maxsize=1)
-def token_bytes(ranks: bytes) -> TokenBytes:
-    return TokenBytes(ranks)
+def token_bytes(ranks: bytes, added: tuple[tuple[str, int], ...] = ()) -> TokenBytes:
+    return TokenBytes(ranks, added)
+
+
+def read_vocabulary(ranks_file: str) -> tuple[bytes, tuple[tuple[str, int], ...]]:
+    """The merge ranks, and the added tokens of the ``.json`` tokenizer file beside them."""
+    with open(ranks_file, "rb") as f:
+        ranks = f.read()
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as f:
+        tokens = json.load(f)["added_tokens"]
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in tokens):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    return ranks, tuple((t["content"], t["id"]) for t in tokens)
 
 
 def pieces_of(ids: bytes, sequence: int) -> list[dict]:
@@ -86,15 +110,15 @@ def token_pieces(rows: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
                  sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """The pieces of every document: ``doc_id, piece, start, length, ids_crc32``.
 
-    ``ranks_file`` is a vocabulary file of byte-level merge ranks.
+    ``ranks_file`` is a vocabulary file of byte-level merge ranks. The tokenizer
+    file of the same name that ends in ``.json`` names the added tokens.
     """
-    with open(ranks_file, "rb") as f:
-        ranks = rows.sparkSession.sparkContext.broadcast(f.read())
+    vocabulary = rows.sparkSession.sparkContext.broadcast(read_vocabulary(ranks_file))
     end = array("I", [end_id]).tobytes()
 
     @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def cut(texts: pd.Series) -> pd.Series:
-        tokens = token_bytes(ranks.value)
+        tokens = token_bytes(*vocabulary.value)
         return pd.Series([pieces_of(tokens.of(t or "") + end, sequence) for t in texts], dtype=object)
 
     return (rows.select(F.col(id_col).alias("doc_id"), F.explode(cut(F.col(text_col))).alias("p"))

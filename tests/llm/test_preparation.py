@@ -25,10 +25,10 @@ def table(spark, rows):
 def test_tokens_equal_those_of_the_tokenizer_file(odd_dir, spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    with open(queries.ranks_path(), "rb") as f:
-        tokens = packing.token_bytes(f.read())
+    tokens = packing.token_bytes(*packing.read_vocabulary(queries.ranks_path()))
     rng = random.Random(2)
     texts = ["".join(rng.choice(["a", "b's", " ", "\n", "\t", "12", "é", "!", " ", "\0"]) for _ in range(12)) for _ in range(3000)]
+    texts += ["".join(rng.choice(["<|endoftext|>", "<|endoftext", "a", " ", "\n", "|>"]) for _ in range(6)) for _ in range(500)]
     texts += [r.text or "" for r in spark.read.parquet(f"{odd_dir}/documents.parquet").limit(200).collect()]
     for text, encoded in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)):
         assert np.frombuffer(tokens.of(text), "<u4").tolist() == encoded.ids, repr(text[:80])
