@@ -108,6 +108,25 @@ def test_license_notices(spark):
     assert licenses.license_notices(table(spark, rows), none).count() == 0
 
 
+def test_license_notices_name_the_version_that_fits_best(spark):
+    notices = spark.createDataFrame(list(licenses.NOTICES.items()), "license_id string, text string")
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+              "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+              "option) any later version.")
+    short = "This work is licensed under the GNU General Public License, version {}."
+    rows = {1: short.format(2), 2: short.format(3) + " x" * 99 + short.format(2), 3: header.format("", 3),
+            4: "# " * 9 + header.format("", 2), 5: header.format("Affero ", 3), 6: header.format("Lesser ", 3),
+            7: "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+            8: licenses.NOTICES["MPL-2.0"], 9: licenses.NOTICES["ISC"]}
+    rows |= {100 + i: "y " * i + short.format(2) + " z" * 30 for i in range(20)}
+    got = defaultdict(set)
+    for r in licenses.license_notices(table(spark, list(rows.items())), notices).collect():
+        got[r.doc_id].add(r.license_id)
+    assert got == {1: {"GPL-2.0"}, 2: {"GPL-2.0", "GPL-3.0"}, 3: {"GPL-3.0-header"}, 4: {"GPL-2.0-header"},
+                   5: {"AGPL-3.0-header"}, 6: {"LGPL-3.0-header"}, 7: {"CC-BY-SA-4.0-notice"}, 8: {"MPL-2.0"}, 9: {"ISC"},
+                   **{100 + i: {"GPL-2.0"} for i in range(20)}}
+
+
 @pytest.mark.parametrize("block", [16_000_000, 200])
 def test_benchmark_passages(spark, monkeypatch, block):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
