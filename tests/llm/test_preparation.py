@@ -196,10 +196,28 @@ def test_text_scores_learn_word_order(spark):
     assert language_model.score_texts(table(spark, []), F.lit(False)).count() == 0
 
 
-def test_averaged_model_is_a_distribution(spark):
-    pairs = spark.createDataFrame([(a, b, 1 + a * b) for a in range(4) for b in range(5)], "context long, dish long, n long")
-    model = language_model.sample_model(pairs, np.full(5, 0.2))
-    assert np.allclose((10 ** model).sum(axis=1), 1)
+@pytest.mark.parametrize("group_words", [2_000_000, 3000])
+def test_text_scores_learn_the_order_of_rare_words(spark, monkeypatch, group_words):
+    monkeypatch.setattr(language_model, "GROUP_WORDS", group_words)
+    # After "the", the next word depends on the word before it; 1500 names are equally frequent.
+    pairs = [f"a{i} the b{i}" for i in range(1500)]
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.sample(pairs, 100))) for i in range(100)] + [(200, " ".join(pairs[:300]))]
+    rows += [(201, " ".join(f"a{i} the b{i + 1}" for i in range(300)))]
+    got = {r.doc_id: r for r in language_model.score_texts(table(spark, rows), F.col("doc_id") >= 200).collect()}
+    assert len(got) == len(rows)
+    assert abs(got[200].base_score - got[201].base_score) < 30
+    assert got[200].score > got[201].score + 300
+
+
+def test_averaged_model_is_a_distribution():
+    rng = np.random.default_rng(5)
+    farther, context, dish = rng.integers(0, 3, 4000), rng.integers(0, 4, 4000), rng.integers(0, 5, 4000) ** 2 % 5
+    every = np.indices((3, 4, 5)).reshape(3, -1)  # not in training
+    training = np.arange(4060) < 4000
+    probability, _ = language_model.seat_words(*np.concatenate([[farther, context, dish], every], axis=1), training,
+                                               np.full(5, 0.2), language_model.SWEEPS, rng)
+    assert np.allclose(probability[4000:].reshape(12, 5).sum(axis=1), 1)
 
 
 def test_pipeline_runs_on_odd_tables(spark, odd_dir):
