@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def pack_numbers(*columns: np.ndarray) -> bytes:
+    """Equally long columns of whole numbers as compressed bytes; best for sorted columns."""
+    differences = np.stack([np.diff(c, prepend=0) for c in columns]).astype(np.int64)
+    # All first bytes, then all second bytes and so on, as they are more alike.
+    return zstandard.compress(differences.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpack_numbers(packed: bytes, columns: int) -> np.ndarray:
+    """What ``pack_numbers`` packed, one row for each column."""
+    by_byte = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(by_byte.T).view(np.int64).reshape(columns, -1), axis=1)
+
+
 def row_key(digest: Column, row_id: Column) -> Column:
     """A text that is equal only for rows with the same text digest and the same id."""
     return F.concat_ws(":", digest, F.coalesce(row_id.cast("string"), F.lit("-")))

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import (decontamination, exact_dedup, language_model, licenses, packing, quality, sharding, simhash,
-                          suffix_dedup, warc)
+from millrace.llm import (alignment, collocations, decontamination, exact_dedup, language_model, licenses, mixing,
+                          packing, quality, sharding, simhash, suffix_dedup, warc)
 from millrace.session import scratch_path
 
 
@@ -90,3 +90,23 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """For every document, how much of it repeats elsewhere, and a digest of the rest."""
     return suffix_dedup.without_repeats(_table(spark, base, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 phrases of every language whose words stick together most."""
+    return collocations.collocations(_table(spark, base, "documents"), 2000)
+
+
+def aligned_tokenizers(spark: SparkSession, base: str) -> DataFrame:
+    """For every document, how the tokens of the byte-level vocabulary and the piece model match."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.align_tokenizers(_table(spark, base, "documents"), ranks_path(), pieces)
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 3, 1 and 2 in turn.
+
+    The mix has one and a half times as many words as the corpus, and no source
+    gives more than twice its own.
+    """
+    return mixing.mix_sources(_table(spark, base, "documents"), (3, 1, 2), share=1.5, most=2.0)
