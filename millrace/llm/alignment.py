@@ -25,7 +25,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -56,10 +56,12 @@ WORD_START = re.compile(r"(?<=\S) (?=\S)")
 PIECE_SPACE = "\u2581"
 
 
-def cuts(ends: list[int], shared: list[int]) -> list[int]:
-    """How many tokens lie before each shared end, from 0."""
-    places = {end: i for i, end in enumerate(ends, 1)}
-    return [0, *(places[end] for end in shared)]
+def common_ends(a_bytes: list[bytes], b_bytes: list[bytes]) -> Iterator[tuple[int, int]]:
+    """How many tokens of each side lie before every byte where tokens of both end."""
+    a_ends = {end: i for i, end in enumerate(accumulate(map(len, a_bytes)), 1)}
+    for j, end in enumerate(accumulate(map(len, b_bytes)), 1):
+        if end in a_ends:
+            yield a_ends[end], j
 
 
 class Aligner(dict):
@@ -92,12 +94,12 @@ class Aligner(dict):
         a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         groups, links = None, []
         if b"".join(a_bytes) == spelled == b"".join(b_bytes):
-            a_ends, b_ends = (np.cumsum(list(map(len, side))).tolist() for side in (a_bytes, b_bytes))
-            shared = sorted(set(a_ends) & set(b_ends))
-            a_cuts, b_cuts = cuts(a_ends, shared), cuts(b_ends, shared)
-            groups = ";".join(",".join(map(str, a[i:j])) + "|" + ",".join(map(str, b[k:m]))
-                              for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:]))
-            links = [b[m - 1] * self.size_a + a[j - 1] for j, m in zip(a_cuts[1:], b_cuts[1:])]
+            parts, i, k = [], 0, 0
+            for j, m in common_ends(a_bytes, b_bytes):
+                parts.append(",".join(map(str, a[i:j])) + "|" + ",".join(map(str, b[k:m])))
+                links.append(b[m - 1] * self.size_a + a[j - 1])
+                i, k = j, m
+            groups = ";".join(parts)
         self[word] = number = len(self.groups)
         self.groups.append(groups)
         self.sizes.extend((len(a), len(b), len(links)))
