@@ -130,7 +130,8 @@ def range_starts(texts: DataFrame) -> dict[str, list[Gram]]:
             grams = grams_of(some)
             ends = np.cumsum(grams.counts)
             at = np.searchsorted(ends, np.arange(step // 2, ends[-1] if len(ends) else 0, step), "right")
-            yield pd.DataFrame({"lang": lang, "gram": [[grams.words[i] for i in grams.columns[:, k]] for k in at]})
+            if len(at):
+                yield pd.DataFrame({"lang": lang, "gram": [[grams.words[i] for i in grams.columns[:, k]] for k in at]})
 
     found = texts.sample(SAMPLE, SEED).mapInPandas(sample, "lang string, gram array<string>").toPandas()
     return {lang: sorted(map(tuple, grams))[SAMPLED::SAMPLED] for lang, grams in found.groupby("lang")["gram"]}
