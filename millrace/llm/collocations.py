@@ -44,7 +44,7 @@ PREPARED = bytes.maketrans((UPPER + BREAKS + "\t").encode(), (LOWER + BREAK * le
 
 # Characters of text in a batch, which has one text at least, and in the grams of a range.
 BATCH_CHARS = 6_000_000
-RANGE_CHARS = 24_000_000
+RANGE_CHARS = 12_000_000
 # Where a range should end is found from a share of the texts, with about so many of their grams.
 SAMPLE = 0.05
 SAMPLED = 50
@@ -88,8 +88,8 @@ def numbered(words: pa.Array) -> tuple[list[str], np.ndarray]:
     """The distinct words in byte order, and the place of every word among them."""
     encoded = words.dictionary_encode()
     order = pc.array_sort_indices(encoded.dictionary)
-    places = np.empty(len(order), np.int64)
-    places[order.to_numpy()] = np.arange(len(order))
+    places = np.empty(len(order), np.int32)
+    places[order.to_numpy()] = np.arange(len(order), dtype=np.int32)
     return encoded.dictionary.take(order).to_pylist(), places[encoded.indices.to_numpy()]
 
 
@@ -104,7 +104,7 @@ def grams_of(texts: Iterable[str | None]) -> Grams:
     n = len(numbers) - MAX_WORDS
     columns = [numbers[:n]]
     for i in range(1, MAX_WORDS):
-        columns.append(np.where(columns[-1] > 0, numbers[i:n + i], 0))
+        columns.append(np.where(columns[-1] > 0, numbers[i:n + i], np.int32(0)))
     columns = np.stack(columns)[:, columns[0] > 0]
     return Grams(names, columns, np.ones(columns.shape[1], np.int64))
 
