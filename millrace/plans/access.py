@@ -164,19 +164,29 @@ REQUEST = (f'^[^"]*"[^"{_GAP}]+ ([^"{_GAP}]+) [^"{_GAP}]+"[{_GAP}]+([0-9]{{3}})[
            f'(?:[{_GAP}]|\\z)')
 
 
-def page_request_report(spark: SparkSession, base: str) -> DataFrame:
-    """Requests, errors, bytes sent and distinct visitors of every page.
+def page_requests(spark: SparkSession, base: str, columns: list[str], timed: bool = False) -> DataFrame:
+    """Valid lines with a request, status and size: ``page``, and the given ``columns``.
 
-    A page is a request's target without its query string. Lines without a
-    request, status and size are left out. Visitors are counted after an
-    aggregation on (page, ip), so a busy page is spread over many tasks.
+    A page is a request's target without its query string. ``timed`` leaves out
+    lines without an event time.
     """
     lines = parse_access(read_landed_lines(spark, base, "access_log"))
     target, status, size = (F.regexp_extract(strict_trim(F.col("line")), REQUEST, i) for i in (1, 2, 3))
+    found = F.col("target") != ""
     requests = valid_rows(
         lines.withColumn("target", target).withColumn("status", status).withColumn("size", size.try_cast("long")),
-        [*LINE_KEY, "ip", "target", "status", "size"], keep=F.col("target") != "")
-    return requests.groupBy(F.substring_index("target", "?", 1).alias("page")).agg(
+        [*LINE_KEY, "target", *columns], keep=found & F.col("event_time").isNotNull() if timed else found)
+    return requests.select(F.substring_index("target", "?", 1).alias("page"), *columns)
+
+
+def page_request_report(spark: SparkSession, base: str) -> DataFrame:
+    """Requests, errors, bytes sent and distinct visitors of every page.
+
+    Visitors are counted after an aggregation on (page, ip), so a busy page is
+    spread over many tasks.
+    """
+    requests = page_requests(spark, base, ["ip", "status", "size"])
+    return requests.groupBy("page").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("status").startswith("4"), 1)).alias("client_errors"),
         F.count(F.when(F.col("status").startswith("5"), 1)).alias("server_errors"),
@@ -184,19 +194,24 @@ def page_request_report(spark: SparkSession, base: str) -> DataFrame:
         F.count_distinct("ip").alias("visitors"))
 
 
-PAGE_REQUEST_REPORT_SQL = f"""WITH {ACCESS_CTE},
+# Every request of a valid line with its page, status and size.
+PAGE_REQUESTS_CTE = f"""{ACCESS_CTE},
 quoted AS (
-  SELECT f[1] AS ip, string_split(split_part(body, '"', 2), ' ') AS request,
+  SELECT f[1] AS ip, TRY_CAST(replace(CASE WHEN regexp_full_match(f[3], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                                           THEN f[3] END, 'T', ' ') AS TIMESTAMP) AS event_time,
+         string_split(split_part(body, '"', 2), ' ') AS request,
          substr(body, length(split_part(body, '"', 1)) + length(split_part(body, '"', 2)) + 3) AS tail
   FROM access_checked WHERE ok AND length(body) - length(replace(body, '"', '')) >= 2),
 answered AS (
-  SELECT ip, request[2] AS target, regexp_split_to_array(tail, '[ \\t\\r\\n\\x0B\\f]+') AS t
+  SELECT ip, event_time, request[2] AS target, regexp_split_to_array(tail, '[ \\t\\r\\n\\x0B\\f]+') AS t
   FROM quoted
-  WHERE len(request) = 3 AND len(list_filter(request, lambda x: regexp_full_match(x, '[^ \\t\\r\\n\\x0B\\f]+'))) = 3)
-SELECT split_part(target, '?', 1) AS page, count(*) AS requests,
-       count(*) FILTER (WHERE t[2][1] = '4') AS client_errors,
-       count(*) FILTER (WHERE t[2][1] = '5') AS server_errors,
-       CAST(sum(CAST(t[3] AS BIGINT)) AS BIGINT) AS bytes, count(DISTINCT ip) AS visitors
-FROM answered
-WHERE t[1] = '' AND regexp_full_match(t[2], '[0-9]{{3}}') AND regexp_full_match(t[3], '[0-9]{{1,18}}')
-GROUP BY 1"""
+  WHERE len(request) = 3 AND len(list_filter(request, lambda x: regexp_full_match(x, '[^ \\t\\r\\n\\x0B\\f]+'))) = 3),
+requests AS (
+  SELECT ip, event_time, split_part(target, '?', 1) AS page, t[2] AS status, CAST(t[3] AS BIGINT) AS size FROM answered
+  WHERE t[1] = '' AND regexp_full_match(t[2], '[0-9]{{3}}') AND regexp_full_match(t[3], '[0-9]{{1,18}}'))"""
+
+PAGE_REQUEST_REPORT_SQL = f"""WITH {PAGE_REQUESTS_CTE}
+SELECT page, count(*) AS requests, count(*) FILTER (WHERE status[1] = '4') AS client_errors,
+       count(*) FILTER (WHERE status[1] = '5') AS server_errors, CAST(sum(size) AS BIGINT) AS bytes,
+       count(DISTINCT ip) AS visitors
+FROM requests GROUP BY 1"""

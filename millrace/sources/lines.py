@@ -14,10 +14,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.functions.text import BYTE_ORDER_MARK, base_name, decoded_uri
 
@@ -27,6 +30,10 @@ LINE_COLUMNS = ["file_name", "byte_offset", "landed_at", "line"]
 LINE_TABLES = ("flow_log", "access_log", "amount_lines", "shop_lines")
 
 
+# Compressed text that pyarrow can open as well.
+PACKED = (".gz", ".bz2", ".zst")
+
+
 def table_path(base: str, table: str) -> str:
     """Location of ``table`` in a folder of Parquet tables."""
     return f"{base.rstrip('/')}/{table}.parquet"
@@ -72,6 +79,20 @@ def _located_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          names=["uri", "split_start", "landed_at", "place", "line"])
 
 
+@F.pandas_udf(T.BooleanType())
+def _packed_mark(uris: pd.Series) -> pd.Series:
+    """Whether compressed files start with a byte-order mark; null for other files."""
+    def starts_with_mark(uri: str) -> bool | None:
+        if not uri.endswith(PACKED):
+            return None
+        files, path = fs.FileSystem.from_uri(uri)
+        with files.open_input_stream(path) as text:
+            return text.read(3) == BYTE_ORDER_MARK.encode()
+
+    found = {uri: starts_with_mark(uri) for uri in uris.unique()}
+    return uris.map(found).astype(object)
+
+
 def read_text_lines(spark: SparkSession, path: str, recursive: bool = False, keep_mark: bool = False) -> DataFrame:
     """One row per line of a text file, directory or glob, with its file's ``path``.
 
@@ -83,6 +104,8 @@ def read_text_lines(spark: SparkSession, path: str, recursive: bool = False, kee
 
     Spark cuts large files into splits. A first pass adds up the bytes of every
     split, which gives the places of the splits; the second counts on from there.
+    Spark drops a byte-order mark. In a plain file it shows as bytes that no line
+    has; compressed files (gzip, bzip2 or Zstandard) are opened for their first bytes.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     records = reader.text(path, lineSep="\n").select(
@@ -96,8 +119,10 @@ def read_text_lines(spark: SparkSession, path: str, recursive: bool = False, kee
     earlier = in_file.orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     # The last line may lack its LF. Three bytes that no line has are a byte-order mark.
     unseen = F.col("file_size") - F.sum("bytes").over(in_file)
+    marked = F.coalesce(_packed_mark("uri"), unseen.isin(2, 3))
     places = splits.select("uri", "split_start", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("split_place"),
-                           F.when(unseen.isin(2, 3), 3).otherwise(0).alias("mark"))
+                           marked.alias("marked")).select(
+        "uri", "split_start", "split_place", F.when(F.col("marked"), 3).otherwise(0).alias("mark"))
     lines = records.select("uri", "split_start", "landed_at", "record",
                            F.xxhash64("uri", "split_start").alias("split")).mapInArrow(
         _located_lines, "uri string, split_start long, landed_at timestamp_ntz, place long, line binary")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import os
 
@@ -35,7 +36,22 @@ def test_raw_text_line_endings_and_compression(spark, scratch):
     assert totals == {"13700000001": (4, 6), "13800000002": (12, 14), "13300000003": (3, 3)}
     names = {r.file_name for r in lines.select("file_name").distinct().collect()}
     assert names == {"crlf.log", "cr.log", "packed.log.gz"}
-    assert lines.select("byte_offset").distinct().count() == lines.count()
+    places = {(r.file_name, r.byte_offset) for r in lines.collect()}
+    assert places == {("crlf.log", 0), ("crlf.log", 20), ("cr.log", 0), ("cr.log", 16),
+                      ("packed.log.gz", 0), ("packed.log.gz", 16)}
+
+
+def test_offsets_in_compressed_files(spark, scratch):
+    # Made-up logs: 64 bytes of text in a 66-byte file, and marked text under a name with a space.
+    with gzip.GzipFile(f"{scratch}/short.log.gz", "wb", mtime=0) as f:
+        f.write(b"13300000003 1 1\n13300000004 2 2\n13300000005 3 3\n13300000006 4 4\n")
+    with gzip.open(f"{scratch}/a b.log.gz", "wb") as f:
+        f.write("\ufeff13300000003 1 1\n13300000004 2 2\n".encode())
+    with bz2.open(f"{scratch}/c.log.bz2", "wb") as f:
+        f.write("\ufeffone\ntwo".encode())
+    places = sorted((r.file_name, r.byte_offset) for r in read_text_lines(spark, scratch).collect())
+    assert places == [("a b.log.gz", 0), ("a b.log.gz", 19), ("c.log.bz2", 0), ("c.log.bz2", 7),
+                      *[("short.log.gz", i) for i in (0, 16, 32, 48)]]
 
 
 def test_adjacent_tabs_make_an_empty_field(spark, scratch):
