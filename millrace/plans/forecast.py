@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.plans.ingest import redelivered_in
@@ -15,9 +15,9 @@ from millrace.sources.rules import sales_of, valid_shop
 HORIZON = 14
 BACKTESTS = 3
 # Days after which a day counts half, for a level and for a trend.
-LEVEL_HALF_LIFE = 10
-TREND_HALF_LIFE = 28
-METHODS = ["weekday_mean", "level", "trend"]
+LEVEL_HALF_LIFE = 21
+TREND_HALF_LIFE = 42
+METHODS = ["weekday_mean", "mean", "level", "trend"]
 
 
 def daily_units(lines: DataFrame) -> DataFrame:
@@ -42,68 +42,74 @@ def half_life_sum(value: Column | str, age: Column, days: int) -> Column:
 def predictions(calendar: DataFrame, origins: list[dt.date], horizon: int) -> DataFrame:
     """``origin, product_id, day`` and the units that each method expects, from the days up to each origin.
 
-    ``calendar`` has a row for every product and day since its first sale.
+    ``calendar`` has a row for every product and day.
 
     ``weekday_mean`` is the mean of the product's earlier days of the same weekday.
-    The others first divide units by the weekday's share of all sales, as most
-    products sell too little to show their own. ``level`` is a mean in which newer
-    days weigh more; ``trend`` a weighted straight line, continued but never below 0.
+    The others forecast the product's share of all sales, times the median of all
+    sales on such a weekday; so a promotion of the whole shop doesn't look like
+    growth. ``mean`` is the share so far, ``level`` one in which newer days weigh
+    more, and ``trend`` a weighted straight line, continued but never below 0.
     """
     known = F.filter(F.array(*map(F.lit, origins)), lambda origin: origin >= F.col("day"))
-    past = calendar.withColumn("weekday", F.weekday("day")).select("*", F.explode(known).alias("origin"))
-    shares = past.groupBy("origin", "weekday").agg(F.avg("units").alias("mean")).withColumn(
-        "share", F.greatest(F.col("mean") / F.avg("mean").over(Window.partitionBy("origin")), F.lit(0.05)))
-    shares = shares.select("origin", "weekday", "share")
+    days = calendar.groupBy("day").agg(F.greatest(F.sum("units"), F.lit(1)).alias("all_units"))
+    past = calendar.join(days, "day").withColumn("weekday", F.weekday("day")).select("*", F.explode(known).alias("origin"))
+    usual = days.withColumn("weekday", F.weekday("day")).select("*", F.explode(known).alias("origin")).groupBy(
+        "origin", "weekday").agg(F.median("all_units").alias("usual"))
     age = F.date_diff("origin", "day")
-    even = F.col("units") / F.col("share")
-    sums = past.join(shares, ["origin", "weekday"]).groupBy("origin", "product_id").agg(
-        (half_life_sum(even, age, LEVEL_HALF_LIFE) / half_life_sum(F.lit(1), age, LEVEL_HALF_LIFE)).alias("level"),
+    share = F.col("units") / F.col("all_units")
+    sums = past.groupBy("origin", "product_id").agg(
+        (F.sum("units") / F.sum("all_units")).alias("plain"),
+        (half_life_sum(F.col("units"), age, LEVEL_HALF_LIFE) / half_life_sum(F.col("all_units"), age, LEVEL_HALF_LIFE)).alias("recent"),
         *[half_life_sum(x, age, TREND_HALF_LIFE).alias(name) for name, x in
-          (("w", F.lit(1)), ("t", -age), ("tt", age * age), ("y", even), ("ty", -age * even))])
+          (("w", F.lit(1)), ("t", -age), ("tt", age * age), ("y", share), ("ty", -age * share))])
     slope = (F.col("w") * F.col("ty") - F.col("t") * F.col("y")) / F.nullif(F.col("w") * F.col("tt") - F.col("t") * F.col("t"), F.lit(0.0))
-    lines = sums.select("origin", "product_id", "level", F.coalesce(slope, F.lit(0.0)).alias("slope"),
-                        (F.col("t") / F.col("w")).alias("middle"), (F.col("y") / F.col("w")).alias("mean"))
+    lines = sums.select("origin", "product_id", "plain", "recent", F.coalesce(slope, F.lit(0.0)).alias("slope"),
+                        (F.col("t") / F.col("w")).alias("middle"), (F.col("y") / F.col("w")).alias("height"))
     means = past.groupBy("origin", "product_id", "weekday").agg(F.avg("units").alias("weekday_mean"))
     ahead = lines.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
         "day", F.date_add("origin", F.col("ahead"))).withColumn("weekday", F.weekday("day"))
-    trend = F.greatest(F.col("mean") + F.col("slope") * (F.col("ahead") - F.col("middle")), F.lit(0.0))
-    return (ahead.join(shares, ["origin", "weekday"]).join(means, ["origin", "product_id", "weekday"], "left")
-            .select("origin", "product_id", "day", F.coalesce("weekday_mean", F.col("level") * F.col("share")).alias("weekday_mean"),
-                    (F.col("level") * F.col("share")).alias("level"), (trend * F.col("share")).alias("trend")))
+    trend = F.greatest(F.col("height") + F.col("slope") * (F.col("ahead") - F.col("middle")), F.lit(0.0))
+    by_share = [(F.coalesce("usual", F.lit(0.0)) * x).alias(m) for m, x in (("mean", F.col("plain")), ("level", F.col("recent")), ("trend", trend))]
+    return (ahead.join(usual, ["origin", "weekday"], "left").join(means, ["origin", "product_id", "weekday"], "left")
+            .select("origin", "product_id", "day", F.coalesce("weekday_mean", F.lit(0.0)).alias("weekday_mean"), *by_share))
 
 
 def forecast_units(daily: DataFrame, horizon: int = HORIZON, backtests: int = BACKTESTS) -> DataFrame:
     """Units of each product on the ``horizon`` days after the last day of ``daily``.
 
     Every method first forecasts the last ``backtests`` periods of the same length
-    from the days before them. A product gets the method with the smallest error
-    in its weekly units; to that error counts, like one more period, the average
-    error of the method over all products, which decides for products with few
-    sales. Returns ``product_id, day, units, method, weekly_error``, the last null
-    for a product without earlier periods.
+    from the days before them. The one with the smallest squared error in weekly
+    units over all products is the usual method. A product gets another one only
+    if that was closer in every one of these weeks, since most sales are too few
+    to tell methods apart. Returns ``product_id, day, units, method,
+    weekly_error``: the last is the root mean square error in a week's units, null
+    without earlier periods.
     """
-    last = daily.agg(F.max("day")).first()[0]
+    start, last = daily.agg(F.min("day"), F.max("day")).first()
     if last is None:
         return daily.sparkSession.createDataFrame([], "product_id string, day date, units double, method string, weekly_error double")
-    first = daily.groupBy("product_id").agg(F.min("day").alias("first"))
-    days = first.select("product_id", F.explode(F.sequence("first", F.lit(last))).alias("day"))
+    products = daily.select("product_id").distinct()
+    # Most products sell rarely, so a product's days before its first sale count as well.
+    days = products.select("product_id", F.explode(F.sequence(F.lit(start), F.lit(last))).alias("day"))
     calendar = cut_lineage(days.join(daily, ["product_id", "day"], "left").fillna(0, ["units"]))
     origins = [last - dt.timedelta(days=horizon * i) for i in range(backtests + 1)]
     expected = cut_lineage(predictions(calendar, origins, horizon))
     week = F.floor((F.date_diff("day", "origin") - 1) / 7)
     weekly = expected.where(F.col("origin") < F.lit(last)).join(calendar, ["product_id", "day"]).groupBy(
-        "product_id", "origin", week.alias("week")).agg(*[F.abs(F.sum(F.col(m) - F.col("units"))).alias(m) for m in METHODS])
-    errors = weekly.groupBy("product_id").agg(F.count(F.lit(1)).alias("weeks"), *[F.sum(m).alias(m) for m in METHODS])
-    overall = weekly.agg(*[F.coalesce(F.avg(m), F.lit(0.0)) for m in METHODS]).first()
-    scored = F.array_min(F.array(*[F.struct((F.coalesce(m, F.lit(0.0)) + average * horizon / 7).alias("error"), F.lit(i).alias("i"))
-                                   for i, (m, average) in enumerate(zip(METHODS, overall))]))
-    chosen = first.join(errors, "product_id", "left").withColumn("i", scored["i"])
+        "product_id", "origin", week.alias("week")).agg(*[F.pow(F.sum(F.col(m) - F.col("units")), 2).alias(m) for m in METHODS])
+    overall = weekly.agg(*[F.coalesce(F.sum(m), F.lit(0.0)) for m in METHODS]).first()
+    usual = METHODS[min(range(len(METHODS)), key=overall.__getitem__)]
+    errors = weekly.groupBy("product_id").agg(*[F.sqrt(F.avg(m)).alias(m) for m in METHODS], *[
+        F.coalesce(F.min((F.col(m) < F.col(usual)).cast("int")), F.lit(0)).alias(f"{m}_won") for m in METHODS])
+    best = F.array_min(F.array(*[F.struct(F.when((F.lit(m) == usual) | (F.col(f"{m}_won") == 1), F.coalesce(m, F.lit(0.0)))
+                                          .otherwise(float("inf")).alias("error"), F.lit(i).alias("i")) for i, m in enumerate(METHODS)]))
+    chosen = products.join(errors, "product_id", "left").withColumn("best", best)
 
     def of_chosen(columns: list[str]) -> Column:
-        return F.element_at(F.array(*columns), F.col("i") + 1)
+        return F.element_at(F.array(*columns), F.col("best.i") + 1)
 
-    chosen = chosen.select("product_id", "i", of_chosen([F.lit(m) for m in METHODS]).alias("method"),
-                           (of_chosen(METHODS) / F.col("weeks")).alias("weekly_error"))
+    chosen = chosen.select("product_id", "best", of_chosen([F.lit(m) for m in METHODS]).alias("method"),
+                           of_chosen(METHODS).alias("weekly_error"))
     return expected.where(F.col("origin") == F.lit(last)).join(chosen, "product_id").select(
         "product_id", "day", of_chosen(METHODS).alias("units"), "method", "weekly_error")
 
