@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import decoded_uri
 from millrace.jobs import COUNT_LINE, FLOW_LINE
 from millrace.operators.aggregate import count_by_key
-from millrace.operators.rank import top_per_group
+from millrace.operators.rank import sort_within_groups, top_per_group
 from millrace.plans import feeds
 from millrace.plans.files import described, visible_files
 from millrace.plans.ingest import AMOUNT_CTE, FLOW_CTE
@@ -28,7 +28,6 @@ from millrace.sinks.output import (
     write_sorted_shards,
     write_text_report,
 )
-from millrace.sources.files import read_small_files
 from millrace.sources.lines import read_lines, table_path
 from millrace.sources.rules import SALES_FILE_PREFIX
 from millrace.sources.tables import (
@@ -74,10 +73,9 @@ def shop_file_sides(spark: SparkSession, base: str) -> DataFrame:
                                          "byte_offset", "line")))
 
 
-def small_file_records(spark: SparkSession, base: str) -> DataFrame:
-    """Every small file as one record: path, size and exact bytes."""
-    files = read_small_files(spark, table_path(base, "small_files"))
-    return files.select("path", F.octet_length("content").cast("long").alias("bytes"), "content")
+def sorted_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """All order lines sorted by order, the largest amount first, over the partitions in turn."""
+    return sort_within_groups(feeds.amounts(spark, base), "order_id", "amount").select("order_id", "product_id", "amount")
 
 
 def order_max_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -171,6 +169,9 @@ SELECT CASE WHEN starts_with(file_name, 'order') THEN 'sale' ELSE 'product' END
        file_name, byte_offset, line
 FROM shop_lines"""
 
+SORTED_ORDER_LINES_SQL = f"""WITH {AMOUNT_CTE}
+SELECT order_id, product_id, amount FROM amount_valid ORDER BY order_id, amount DESC"""
+
 ORDER_MAX_LINES_SQL = f"""WITH {AMOUNT_CTE}
 SELECT order_id, max(amount) AS amount FROM amount_valid GROUP BY order_id"""
 

@@ -50,6 +50,17 @@ def _landed_files(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _new_files(lines: DataFrame, known: DataFrame, previous: str, limit: str) -> DataFrame:
+    """All lines of the files whose first line landed after ``previous`` and up to ``limit``, with ``first_landed``.
+
+    Later lines of a file that an earlier run handled don't make it a new one.
+    """
+    if previous:
+        lines = lines.where(F.col("landed_at") > F.lit(previous).cast("timestamp_ntz")).join(known, "file_name", "left_anti")
+    first = lines.groupBy("file_name").agg(F.min("landed_at").alias("first_landed"))
+    return lines.join(first.where(F.col("first_landed") <= F.lit(limit).cast("timestamp_ntz")), "file_name")
+
+
 def ingest_files(spark: SparkSession, root: str, feeds: dict[str, DataFrame], cutoff: dt.datetime) -> bool:
     """Load the files of ``feeds`` that landed since the last run and up to ``cutoff``.
 
@@ -60,12 +71,9 @@ def ingest_files(spark: SparkSession, root: str, feeds: dict[str, DataFrame], cu
     limit = cutoff.isoformat(sep=" ", timespec="microseconds")
     if limit <= previous:
         return False
-    window = F.col("landed_at") <= F.lit(limit).cast("timestamp_ntz")
-    if previous:
-        window &= F.col("landed_at") > F.lit(previous).cast("timestamp_ntz")
-    feeds = {source: lines.where(window) for source, lines in feeds.items()}
     known = read_part(spark, root, "ledger", LEDGER_SCHEMA)
-    fresh = _landed_files(feeds)
+    feeds = {source: _new_files(lines, known.where(F.col("source") == source), previous, limit) for source, lines in feeds.items()}
+    fresh = _landed_files({source: lines.withColumn("landed_at", F.col("first_landed")) for source, lines in feeds.items()})
     first = F.min(F.struct("landed_at", "file_name"))
     originals = fresh.select(*CONTENT, "landed_at", "file_name").unionByName(
         known.select(*CONTENT, "landed_at", "file_name")).groupBy(*CONTENT).agg(first.alias("first"))

@@ -99,11 +99,18 @@ def _next_number(spark: SparkSession, root: str) -> int:
 def commit_run(spark: SparkSession, root: str, parts: dict[str, DataFrame], meta: dict,
                kind: str = "delta") -> Run:
     """Write ``parts`` (name -> DataFrame) as a new run and commit it with ``meta``."""
+    def write(run_path: str) -> None:
+        for name, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{run_path}/{name}")
+
+    return commit_files(spark, root, write, {**meta, "kind": kind, "parts": sorted(parts)})
+
+
+def commit_files(spark: SparkSession, root: str, write: Callable[[str], None], full_meta: dict) -> Run:
+    """Let ``write`` fill the folder of a new run, then commit it."""
     number = _next_number(spark, root)
     run_path = f"{root.rstrip('/')}/run={number:06d}"
-    for name, df in parts.items():
-        df.write.mode("errorifexists").parquet(f"{run_path}/{name}")
-    full_meta = {**meta, "kind": kind, "parts": sorted(parts)}
+    write(run_path)
     _write_text(spark, f"{run_path}/{MARKER}", json.dumps(full_meta, default=str))
     return Run(number, run_path, full_meta)
 

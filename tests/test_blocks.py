@@ -71,7 +71,9 @@ def test_whole_files_keep_exact_bytes_and_empty_files(spark, scratch):
     root = os.path.join(scratch, "landing")
     os.makedirs(os.path.join(root, "deeper"))
     # Made-up file contents for the test: text, raw non-UTF-8 bytes and nothing.
-    contents = {"a.txt": b"one\ntwo\n", "deeper/b.bin": bytes(range(256)) * 3, "deeper/empty.txt": b""}
+    contents = {"a.txt": b"one\ntwo\n", "deeper/b.bin": bytes(range(256)) * 3, "deeper/empty.txt": b"",
+                "deeper/100% é +/also empty": b"", "nothing": b""}
+    os.makedirs(os.path.join(root, "deeper/100% é +"))
     for name, data in contents.items():
         with open(os.path.join(root, name), "wb") as f:
             f.write(data)
@@ -80,3 +82,5 @@ def test_whole_files_keep_exact_bytes_and_empty_files(spark, scratch):
     got = {os.path.relpath(r.path.removeprefix("file:"), root): bytes(r.content)
            for r in read_whole_files(spark, root).collect()}
     assert got == contents
+    pattern = [os.path.basename(r.path) for r in read_whole_files(spark, f"{root}/*[gt]").collect()]
+    assert sorted(pattern) == ["a.txt", "nothing"]

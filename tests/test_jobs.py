@@ -190,6 +190,10 @@ def test_compact_small_files_as_sequence_file(spark, scratch):
     jobs.compact_small_files_job(spark, f"{scratch}/in", out, fmt="sequence")
     back = [(os.path.basename(r.path), bytes(r.content)) for r in read_archive(spark, out, "sequence").collect()]
     assert back == [("a.txt", b"x"), ("empty", b"")]
+    write(f"{scratch}/in/a.txt", "new")
+    os.remove(f"{scratch}/in/empty")
+    jobs.compact_small_files_job(spark, f"{scratch}/in", out, fmt="sequence")
+    assert [bytes(r.content) for r in read_archive(spark, out, "sequence").collect()] == [b"new"]
 
 
 def test_cli_exit_status_for_wrong_argument_count():

@@ -1,5 +1,7 @@
 """Landed files loaded over several runs equal the one-shot loads."""
 
+import datetime as dt
+
 import pytest
 
 from millrace.plans import ingest, landing
@@ -32,3 +34,15 @@ def test_loaded_rows_are_the_valid_lines_of_all_but_copies(spark, small_dir, scr
     invalid = ingest.line_quarantine(spark, small_dir).join(copies, ["source", "file_name"], "left_anti")
     got = landing.quarantined_rows(spark, scratch)
     assert_same_rows(rows_of(got), rows_of(invalid.select(got.columns)))
+
+
+def test_a_file_over_two_months_is_one_file(spark, scratch):
+    # Made-up lines: one file lands partly in October and partly in November.
+    times = [dt.datetime(2026, 10, 31, 23), dt.datetime(2026, 11, 1, 1), dt.datetime(2026, 11, 2)]
+    rows = [("a.log", 0, times[0], "13700000001 1 2"), ("a.log", 16, times[1], "13700000001 3 4"), ("b.log", 0, times[2], "13700000001 5 6")]
+    lines = spark.createDataFrame(rows, "file_name string, byte_offset long, landed_at timestamp_ntz, line string")
+    for cutoff in (dt.datetime(2026, 10, 31, 23, 59), dt.datetime(2026, 11, 30)):
+        landing.ingest_files(spark, scratch, {"flow_log": lines}, cutoff)
+    ledger = [(r.file_name, r.landed_at, r.lines, r.loaded_lines) for r in landing.file_ledger(spark, scratch).orderBy("file_name").collect()]
+    assert ledger == [("a.log", times[0], 2, 2), ("b.log", times[2], 1, 1)]
+    assert sorted(r.up_flow for r in landing.loaded_rows(spark, scratch, "flow_log").collect()) == [1, 3, 5]
