@@ -44,7 +44,7 @@ PREPARED = bytes.maketrans((UPPER + BREAKS + "\t").encode(), (LOWER + BREAK * le
 
 # Characters of text in a batch, which has one text at least, and in the grams of a range.
 BATCH_CHARS = 6_000_000
-RANGE_CHARS = 12_000_000
+RANGE_CHARS = 8_000_000
 # Where a range should end is found from a share of the texts, with about so many of their grams.
 SAMPLE = 0.05
 SAMPLED = 50
@@ -151,12 +151,15 @@ def sorted_runs(texts: DataFrame, starts: dict[str, list[Gram]]) -> DataFrame:
 
 def merge_runs(runs: pd.DataFrame) -> Grams:
     """The grams of sorted runs as one list."""
-    words = [zstandard.decompress(w).decode().split("\n") for w in runs["words"]]
-    names, numbers = numbered(pa.array([w for some in words for w in some], pa.string()))
-    offsets = np.cumsum([0, *map(len, words)])
-    columns = [unpack_numbers(packed, MAX_WORDS + 1) for packed in runs["grams"]]
-    joined = np.concatenate([numbers[c[:-1] + offset] for c, offset in zip(columns, offsets)], axis=1)
-    return Grams(names, joined, np.concatenate([c[-1] for c in columns]))
+    words = pc.split_pattern(pa.array([zstandard.decompress(w) for w in runs["words"]], pa.binary()).cast(pa.string()), "\n")
+    names, numbers = numbered(pc.list_flatten(words))
+    offsets = words.offsets.to_numpy()
+    columns, counts = [], []
+    for packed, offset in zip(runs["grams"], offsets):
+        *places, count = unpack_numbers(packed, MAX_WORDS + 1)
+        columns.append(numbers[np.stack(places) + offset])
+        counts.append(count)
+    return Grams(names, np.concatenate(columns, axis=1), np.concatenate(counts))
 
 
 def phrases_of_range(runs: pd.DataFrame, min_count: int) -> pd.DataFrame:

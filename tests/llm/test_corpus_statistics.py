@@ -44,7 +44,7 @@ PHRASE_ROWS = [("en", "New York is big. new york, New\tYork! the the the the the
                ("und", "a b\na b c"), ("de", "groß Éa groß Éa\x01 x  groß Éa"), ("de", " ... ,,"), ("en", "new york is big\x0bnew york is")]
 
 
-@pytest.mark.parametrize("range_chars", [12_000_000, 60])
+@pytest.mark.parametrize("range_chars", [8_000_000, 60])
 def test_collocations_equal_brute_force(spark, monkeypatch, range_chars):
     monkeypatch.setattr(collocations, "RANGE_CHARS", range_chars)
     monkeypatch.setattr(collocations, "SAMPLE", 1.0)
