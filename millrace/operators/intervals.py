@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.time import day_of
+from millrace.session import cut_lineage
 
 
 def daily_peaks(intervals: DataFrame, key: str, opened: str, closed: str) -> DataFrame:
@@ -22,8 +23,8 @@ def daily_peaks(intervals: DataFrame, key: str, opened: str, closed: str) -> Dat
     change = F.explode(F.array(
         F.struct(F.col(opened).alias("at"), F.lit(1).alias("change"), F.lit(1).alias("started")),
         F.struct(F.col(closed).alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("started"))))
-    points = (intervals.select(key, change.alias("c")).select(key, "c.*").groupBy(key, "at")
-              .agg(F.sum("change").alias("change"), F.sum("started").alias("started")))
+    points = cut_lineage(intervals.select(key, change.alias("c")).select(key, "c.*").groupBy(key, "at")
+                         .agg(F.sum("change").alias("change"), F.sum("started").alias("started")))
     span = points.groupBy(key).agg(F.min(day_of(F.col("at"))).alias("first"), F.max(day_of(F.col("at"))).alias("last"))
     midnights = span.select(key, F.explode(F.sequence("first", "last")).alias("day"))
     daily = points.groupBy(key, day_of(F.col("at")).alias("day")).agg(F.sum("change").alias("change"))
