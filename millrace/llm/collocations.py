@@ -43,7 +43,7 @@ BREAK = "!"
 PREPARED = bytes.maketrans((UPPER + BREAKS + "\t").encode(), (LOWER + BREAK * len(BREAKS) + " ").encode())
 
 # Characters of text in a batch, which has one text at least, and in the grams of a range.
-BATCH_CHARS = 6_000_000
+BATCH_CHARS = 3_000_000
 RANGE_CHARS = 8_000_000
 # Where a range should end is found from a share of the texts, with about so many of their grams.
 SAMPLE = 0.05
