@@ -13,9 +13,11 @@ one suffix array, so windows are first brought together by content:
 3. The rest, stretches at the ends of repeated passages, is compared by suffix
    arrays. All stretches of an anchor go into one array of ``STEP``-byte blocks,
    cut so that the anchors line up. The blocks inside equal windows are then
-   equal too, and their suffixes are neighbours in the array. Windows found that
-   way are compared as a whole. An anchor with more than ``HOT`` different
-   stretches is compared by counting its windows, which needs no common task.
+   equal too, and their suffixes are neighbours in the array. The neighbours'
+   blocks and the bytes around them are compared themselves, not their hashes,
+   and this alone marks a window as repeated. An anchor with more than ``HOT``
+   different stretches is compared by counting its windows, which needs no
+   common task.
 """
 
 from __future__ import annotations
@@ -102,40 +104,62 @@ def stretches(data: bytes, length: int = LENGTH, gram: int = GRAM) -> dict[str,
             "first": first, "windows": end - first, "again": times > 1}
 
 
+def _numbered(blocks: np.ndarray) -> np.ndarray:
+    """The same number for equal rows of ``blocks``, and different ones for different rows."""
+    order = np.lexsort(blocks.T)
+    new = (blocks[order[1:]] != blocks[order[:-1]]).any(axis=1)
+    numbers = np.empty(len(blocks), np.int64)
+    numbers[order] = np.concatenate([[0], np.cumsum(new)])[:len(blocks)]
+    return numbers
+
+
 def repeated_windows(frame: pd.DataFrame, length: int = LENGTH, gram: int = GRAM) -> list[np.ndarray]:
     """For each stretch (``anchor, again, data``), its windows that occur twice in ``frame``."""
-    blocks, places, total = [], [], 0
-    texts = [Hashes(data) for data in frame["data"]]
-    for row, (text, anchor, again) in enumerate(zip(texts, frame["anchor"], frame["again"])):
-        at = int(np.argmax(text.fixed(gram).view(np.int64) == anchor))
+    sizes = frame["data"].map(len).to_numpy()
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    joined = np.frombuffer(b"".join(frame["data"]), np.uint8)
+    blocks, places, rows = [], [], []
+    for row, (data, anchor, again) in enumerate(zip(frame["data"], frame["anchor"], frame["again"])):
         # An anchor that recurs in its stretch can line up with others in any way.
-        for shift in range(STEP) if again else [at % STEP]:
-            own = text.fixed(STEP)[shift::STEP]
-            places.append((row, shift, total))
-            total += len(own) + 1
-            blocks.append(np.append(own, np.uint64(len(blocks))))  # the number keeps texts apart
-    _, symbols = np.unique(np.concatenate(blocks), return_inverse=True)
+        shifts = range(STEP) if again else [int(np.argmax(Hashes(data).fixed(gram).view(np.int64) == anchor)) % STEP]
+        for shift in shifts:
+            count = (len(data) - shift) // STEP
+            blocks.append(np.frombuffer(data, np.uint64, count * STEP // 8, shift).reshape(-1, STEP // 8))
+            places.append(starts[row] + shift + STEP * np.arange(count + 1))
+            rows.append(row)
+    # Each run of blocks ends with a symbol of its own, which keeps the runs apart.
+    counts = np.array([len(b) for b in blocks])
+    symbols = np.insert(_numbered(np.concatenate(blocks)), np.cumsum(counts), counts.sum() + np.arange(len(counts)))
+    place, row = np.concatenate(places), np.repeat(rows, counts + 1)
+
+    # Neighbours in suffix order with the same inner blocks form a family.
     order = suffix_array(symbols)
     inner = (length - STEP + 1) // STEP
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
-        _mixed(symbols.astype(np.uint64) + np.uint64(1)) * _powers(BASE, 1 << len(symbols).bit_length())[:len(symbols)],
-        dtype=np.uint64)])
-    ends = np.minimum(np.arange(len(symbols)) + inner, len(symbols))
-    context = (sums[ends] - sums[:-1]) * _powers(UNBASE, 1 << len(symbols).bit_length())[:len(symbols)]
-    same = context[order[1:]] == context[order[:-1]]
-    shared = np.zeros(len(symbols), bool)
-    shared[order[1:][same]] = True
-    shared[order[:-1][same]] = True
-
-    chosen = [np.zeros(max(0, text.size - length + 1), bool) for text in texts]
-    for row, shift, begin in places:
-        block = np.maximum(0, -(-(np.arange(len(chosen[row])) - shift) // STEP))
-        chosen[row] |= shared[begin + block]
-    windows = [np.flatnonzero(c) for c in chosen]
-    hashes = [text.fixed(length)[w] for text, w in zip(texts, windows)]
-    _, name, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    twice = np.split(times[name] > 1, np.cumsum([len(w) for w in windows])[:-1])
-    return [w[t] for w, t in zip(windows, twice)]
+    pairs = np.arange(len(order) - 1)
+    for block in range(inner):
+        pairs = pairs[symbols[order[pairs] + block] == symbols[order[pairs + 1] + block]]
+    joins = np.zeros(len(order) + 1, bool)
+    joins[pairs + 1] = True  # with the one before
+    family = np.cumsum(~joins[:-1])
+    related = joins[:-1] | joins[1:]
+    family, place, row = family[related], place[order[related]], row[order[related]]
+
+    # Windows of a family are equal if the bytes around the inner blocks are, too.
+    found = np.zeros(len(joined), bool)
+    for before in range(STEP):
+        first = place - before
+        fits = (first >= starts[row]) & (first + length <= ends[row])
+        first, own = first[fits], family[fits]
+        around = np.delete(np.arange(length), np.s_[before:before + inner * STEP])
+        edges = np.zeros((len(first), -(-len(around) // 8) * 8), np.uint8)
+        edges[:, :len(around)] = joined[first[:, None] + around]
+        keys = np.column_stack([edges.view(np.uint64), own.astype(np.uint64)])
+        by_key = np.lexsort(keys.T)
+        same = (keys[by_key[1:]] == keys[by_key[:-1]]).all(axis=1)
+        found[first[by_key[1:][same]]] = True
+        found[first[by_key[:-1][same]]] = True
+    return [np.flatnonzero(found[a:b]) for a, b in zip(starts, ends)]
 
 
 RUNS = "array<struct<first:long,end:long>>"

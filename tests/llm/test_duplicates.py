@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from millrace.llm import exact_dedup, simhash, suffix_dedup
@@ -119,6 +120,29 @@ def test_suffix_array():
         assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(size), key=lambda i: text[i:])
 
 
+def window_cases():
+    """Stretches that share an anchor, some of them several times, and their repeated windows."""
+    rng = random.Random(11)
+    junk = lambda n: bytes(rng.randrange(256) for _ in range(n))
+    anchor, passage = junk(100), junk(900)
+    data = [junk(rng.randrange(300)) + passage[rng.randrange(200):400] + anchor + passage[400:rng.randrange(500, 900)]
+            + junk(rng.randrange(300)) for _ in range(12)]
+    data += [anchor * 9, junk(50) + anchor * 6 + junk(40), junk(300) + anchor + junk(300)]
+    frame = pd.DataFrame({"data": data, "anchor": suffix_dedup.Hashes(anchor).fixed(100).view(np.int64)[0],
+                          "again": [d.count(anchor) > 1 for d in data]})
+    size = suffix_dedup.LENGTH
+    times = Counter(d[p:p + size] for d in data for p in range(len(d) - size + 1))
+    return frame, [[p for p in range(len(d) - size + 1) if times[d[p:p + size]] > 1] for d in data]
+
+
+def test_neighbours_in_suffix_order_decide_what_repeats(monkeypatch):
+    frame, expected = window_cases()
+    assert sum(map(len, expected)) > 1000
+    assert [w.tolist() for w in suffix_dedup.repeated_windows(frame)] == expected
+    monkeypatch.setattr(suffix_dedup, "suffix_array", lambda symbols: np.random.default_rng(1).permutation(len(symbols)))
+    assert [w.tolist() for w in suffix_dedup.repeated_windows(frame)] != expected
+
+
 @pytest.mark.parametrize("hot", [4000, 1])
 def test_repeated_passages(spark, monkeypatch, hot):
     monkeypatch.setattr(suffix_dedup, "HOT", hot)
