@@ -150,6 +150,8 @@ def repeated_windows(frame: pd.DataFrame, length: int = LENGTH, gram: int = GRAM
     for before in range(STEP):
         first = place - before
         fits = (first >= starts[row]) & (first + length <= ends[row])
+        # A family whose windows are all known to be repeated has nothing left to tell.
+        fits &= np.bincount(family[fits], ~found[first[fits]], family[-1:].sum() + 1)[family] > 0
         first, own = first[fits], family[fits]
         around = np.delete(np.arange(length), np.s_[before:before + inner * STEP])
         edges = np.zeros((len(first), -(-len(around) // 8) * 8), np.uint8)
