@@ -9,7 +9,11 @@ least ``MIN_DOCUMENTS`` labelled documents.
 The site adds a prior in two levels of empirical Bayes. Each host's share of
 bad documents is shrunk towards the corpus's share, and each path's share
 towards its host's, by as much as a group of its size deserves: a site with few
-documents gets nearly the prior above it, a large one its own share. The shares
+documents gets nearly the prior above it, a large one its own share. How many
+documents the prior counts for is learned at each level: few if sites differ by
+much more than chance, many if they don't. A corpus of few sites says little
+about that, so ``SHRINKAGE`` documents are assumed as if ``USUAL_SITES`` more
+sites had shown it. The shares
 are sums of the text's probabilities over all documents, grouped with partial
 aggregation. The posterior odds of a document are its text's odds, with the
 prior odds of the training sample replaced by those of its path.
@@ -36,6 +40,7 @@ SAMPLE = 20_000
 VOCABULARY = 4_000
 MIN_DOCUMENTS = 5
 SHRINKAGE = 50.0
+USUAL_SITES = 10
 THRESHOLD = 0.3
 
 WORD = re.compile(r"[^\W_]+")
@@ -142,26 +147,57 @@ def with_evidence(rows: DataFrame, model: dict, text_col: str = "text") -> DataF
     return rows.withColumn("__evidence", evidence(F.col(text_col)))
 
 
+def learned_strength(between: float, groups: int, room: float, within: float, usual: float) -> float:
+    """How many documents the prior of a group counts for: the variance within groups over that between them.
+
+    ``between`` sums the squared distances of all documents' group means from
+    the means above; ``groups`` is how many of these means are free, and
+    ``room`` how much ``between`` grows with the variance between groups. A prior
+    counts for at least one document, so no share is exactly 0 or 1.
+    """
+    spread = max(0.0, (between - groups * within) / room) if groups and room > 0 else 0.0
+    variance = (groups * spread + USUAL_SITES * within / usual) / (groups + USUAL_SITES)
+    return max(1.0, within / variance) if variance > 0 else usual
+
+
 def with_posterior(scored: DataFrame, model: dict, host_col: str = "source", path_col: str = "lang",
                    shrinkage: float = SHRINKAGE) -> DataFrame:
     """Stored rows with ``__evidence``, and ``__site_share`` and ``__bad``, the posterior probability.
 
-    Null hosts and null paths are sites of their own.
+    Null hosts and null paths are sites of their own. Repeated rows count each
+    time, other columns stay as they are, and an empty table gives no rows.
     """
     prior = F.lit(model["prior"])
     site = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n)
             for c, n in ((host_col, "__host"), (path_col, "__path"))]
     paths = stored(scored.select(*site, (1 / (1 + F.exp(-prior - F.col("__evidence")))).alias("p"))
-                   .groupBy("__host", "__path").agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("bad")),
+                   .groupBy("__host", "__path").agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("bad"),
+                                                    F.sum(F.col("p") * F.col("p")).alias("squares")),
                    "site-shares")
-    n, bad = paths.agg(F.sum("n"), F.sum("bad")).first()
-    corpus = F.lit((bad or 0.0) + 0.5) / F.lit((n or 0) + 1.0)
-    hosts = (paths.groupBy("__host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-             .select("__host", ((F.col("bad") + shrinkage * corpus) / (F.col("n") + shrinkage)).alias("above")))
-    shares = stored(paths.join(hosts, "__host").select(
-        "__host", "__path",
-        ((F.col("bad") + shrinkage * F.col("above")) / (F.col("n") + shrinkage)).alias("__site_share")),
-        "site-posteriors")
+    hosts = paths.groupBy("__host").agg(
+        F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.sum("squares").alias("squares"),
+        F.count(F.lit(1)).alias("paths"), F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("path_means"),
+        (F.sum(F.col("n").cast("double") * F.col("n")) / F.sum("n")).alias("path_sizes"))
+    totals = hosts.agg(
+        F.count(F.lit(1)).alias("hosts"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (
+            "n", "bad", "squares", "paths", "path_means", "path_sizes")],
+        F.coalesce(F.sum(F.col("bad") * F.col("bad") / F.col("n")), F.lit(0.0)).alias("host_means"),
+        F.coalesce(F.sum(F.col("n").cast("double") * F.col("n")), F.lit(0.0)).alias("host_sizes")).first()
+    n = max(1, totals.n)
+    within = max(0.0, totals.squares - totals.path_means) / max(1, n - totals.paths)
+    host_strength = learned_strength(totals.host_means - totals.bad ** 2 / n, max(0, totals.hosts - 1),
+                                     n - totals.host_sizes / n, within, shrinkage)
+    path_strength = learned_strength(totals.path_means - totals.host_means, totals.paths - totals.hosts,
+                                     n - totals.path_sizes, within, shrinkage)
+
+    def shrunk(above, strength: float):
+        return (F.col("bad") + strength * above) / (F.col("n") + strength)
+
+    # Half a document of each kind keeps every share between 0 and 1.
+    corpus = F.lit((totals.bad + 0.5) / (totals.n + 1.0))
+    above = hosts.select("__host", shrunk(corpus, host_strength).alias("above"))
+    shares = stored(paths.join(above, "__host").select(
+        "__host", "__path", shrunk(F.col("above"), path_strength).alias("__site_share")), "site-posteriors")
     share = F.col("__site_share")
     return (scored.select("*", *site).join(shares, ["__host", "__path"], "left").drop("__host", "__path")
             .withColumn("__bad", 1 / (1 + F.exp(-F.col("__evidence")) * (1 - share) / share)))

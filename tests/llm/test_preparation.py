@@ -176,6 +176,21 @@ def test_quality_shrinks_small_sites_and_takes_odd_rows(spark):
         assert quality.accepted(table(spark, []), fitted).count() == 0
 
 
+@pytest.mark.parametrize("rates", [(0.3, 0.3), (0.05, 0.95)])
+def test_quality_learns_how_much_sites_differ(spark, rates):
+    rng = random.Random(12)
+    rows = [(host, path, 5.0 if rng.random() < rates[host % 2] else -5.0)
+            for host in range(200) for path in range(2) for _ in range(10)]
+    scored = spark.createDataFrame(rows, "source int, lang int, __evidence double")
+    got = quality.with_posterior(scored, {"prior": 0.0}).select("source", "__site_share").distinct().collect()
+    errors = [abs(r["__site_share"] - rates[r.source % 2]) for r in got]
+    # With a fixed weight of 50 documents, sites of the second kind would be off by over 0.2.
+    assert np.mean(errors) < 0.08
+    single = spark.createDataFrame([(i, i, 900.0 * (-1) ** i) for i in range(20)], scored.schema)
+    shares = [r["__site_share"] for r in quality.with_posterior(single, {"prior": 0.0}).collect()]
+    assert len(shares) == 20 and 0 < min(shares) < max(shares) < 1
+
+
 def test_text_scores_learn_word_order(spark):
     rng = random.Random(9)
     follow = {w: rng.sample(range(40), 3) for w in range(40)}
@@ -191,6 +206,15 @@ def test_text_scores_learn_word_order(spark):
     got = language_model.score_texts(table(spark, rows), F.col("doc_id") % 5 == 0).collect()
     assert Counter(r.doc_id for r in got) == Counter(i for i, _ in rows)
     assert {r.n_tokens for r in got if r.doc_id in (1, 2)} == {1}
+    fold = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
+    tokens = lambda t: re.findall("[^\x20\x09-\x0d]+", fold(t)) + [None]  # None is the end
+    words = {i: tokens(t) for i, t in rows}
+    count = Counter(w for i, t in rows if i is None or i % 5 for w in tokens(t))
+    total = sum(count.values())
+    for r in got:
+        own = words[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(count[w] > 0 for w in own), total)
+        assert np.isclose(r.base_score, sum(np.log10((count[w] + 1) / (total + len(count) + 1)) for w in own))
     unseen = [r for r in got if r.held_out and r.doc_id >= 10]
     assert sum(r.score for r in unseen) > 0.6 * sum(r.base_score for r in unseen)
     assert language_model.score_texts(table(spark, []), F.lit(False)).count() == 0
