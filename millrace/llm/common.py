@@ -12,6 +12,9 @@ from millrace.session import scratch_path
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 
+# At most this many groups are broadcast as large ones.
+LARGE_GROUPS = 1000
+
 # The same folding for UTF-8 bytes inside Python tasks.
 FOLD_BYTES = bytes.maketrans(UPPER.encode(), LOWER.encode())
 
@@ -33,6 +36,28 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_groups(members: DataFrame, groups: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:
+    """Every member with the columns of its group, also where one group has most members.
+
+    ``groups`` is a stored table with one row for each ``key``, and its column
+    ``size`` counts the members. Groups with more than one in ``LARGE_GROUPS`` of
+    all members are fewer than ``LARGE_GROUPS``, so they are broadcast, and their
+    members go to any task, by ``spread_by``. The other groups meet their members by key.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) * LARGE_GROUPS > total
+    columns = [c for c in groups.columns if c != key]
+    found = F.struct(*columns)
+    few = groups.where(large).select(key, found.alias("__large"))
+    # Always 0; as a constant it would be left out of the join's key.
+    none = F.least(F.col(size), F.lit(0)).cast("int")
+    rest = groups.where(~large).select(key, none.alias("__spread"), found.alias("__small"))
+    spread = F.when(F.col("__large").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(spread_by), F.lit(LARGE_GROUPS)).cast("int"))
+    joined = members.join(F.broadcast(few), key, "left").withColumn("__spread", spread).join(rest, [key, "__spread"], "left")
+    return (joined.withColumn("__group", F.coalesce("__large", "__small")).where("__group is not null")
+            .select(*members.columns, *[F.col("__group")[c].alias(c) for c in columns]))
+
+
 def pack_numbers(*columns: np.ndarray) -> bytes:
     """Equally long columns of whole numbers as compressed bytes; best for sorted columns."""
     differences = np.stack([np.diff(c, prepend=0) for c in columns]).astype(np.int64)

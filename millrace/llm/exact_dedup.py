@@ -8,6 +8,8 @@ the full text, so two texts are never merged on their digest alone:
    spread over ``SALTS`` tasks;
 3. the few winners of the salts, at most ``SALTS`` for a text, meet by digest.
 
+The report joins every row with its group; the rows of a large group stay spread.
+
 Texts are equal when they are identical after folding A-Z to lower case. A null
 text counts as empty. Of equal texts the row with the largest id stays; a null
 id is smaller than any other. Rows that repeat id and text are copies as well:
@@ -19,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.common import folded, row_key, rows_with_keys
+from millrace.llm.common import folded, join_groups, row_key, rows_with_keys, stored
 
 SALTS = 16
 
@@ -49,15 +51,13 @@ def duplicate_report(rows: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Other columns of ``rows`` are ignored, whatever their names. An empty
     table gives an empty report.
     """
-    groups = text_groups(rows, id_col, text_col)
-    members = rows.select(F.col(id_col).alias("doc_id"),
-                          F.sha2(folded(F.col(text_col)), 256).alias("text_sha256"))
+    groups = stored(text_groups(rows, id_col, text_col), "text-groups")
     same_row = Window.partitionBy("text_sha256", "doc_id").orderBy("doc_id")
-    return (members.join(groups, "text_sha256")
-            .withColumn("copy", F.row_number().over(same_row))
-            .select("doc_id", "keep_id", "group_size",
-                    (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
-                    "text_sha256"))
+    members = (rows.select(F.col(id_col).alias("doc_id"), F.sha2(folded(F.col(text_col)), 256).alias("text_sha256"))
+               .withColumn("copy", F.row_number().over(same_row)))
+    return join_groups(members, groups, "text_sha256", "group_size", spread_by="doc_id").select(
+        "doc_id", "keep_id", "group_size",
+        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"), "text_sha256")
 
 
 def without_duplicates(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

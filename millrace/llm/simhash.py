@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common import FOLD_BYTES, row_key, rows_with_keys, stored
+from millrace.llm.common import FOLD_BYTES, join_groups, row_key, rows_with_keys, stored
 from millrace.operators.graph import connected_components
 from millrace.session import cut_lineage
 
@@ -138,15 +138,18 @@ def near_duplicate_groups(rows: DataFrame, id_col: str = "doc_id", text_col: str
     and are linked like any other. Other columns are ignored.
     """
     marks = stored(fingerprints(rows, id_col, text_col, words), "fingerprints")
-    distinct = marks.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    distinct = marks.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("rows"))
     links = stored(close_links(distinct.select("bits"), max_bits), "fingerprint-links")
     ends = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     roots = connected_components(ends, links, cut_lineage)
-    rooted = (distinct.join(roots, distinct["bits"] == roots["node"], "left")
-              .select("bits", "first_id", F.coalesce("label", "bits").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = stored(rooted.join(smallest, "root").select("bits", "component_id", "root"), "fingerprint-groups")
-    return marks.join(groups, "bits").select("doc_id", "text_md5", "bits", "component_id", "root")
+    rooted = stored(distinct.join(roots, distinct["bits"] == roots["node"], "left")
+                    .select("bits", "first_id", "rows", F.coalesce("label", "bits").alias("root")), "fingerprint-roots")
+    smallest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"),
+                                                 F.count(F.lit(1)).alias("fingerprints")), "fingerprint-groups")
+    groups = stored(join_groups(rooted, smallest, "root", "fingerprints", spread_by="bits")
+                    .select("bits", "component_id", "root", "rows"), "grouped-fingerprints")
+    return join_groups(marks, groups, "bits", "rows", spread_by="doc_id").select(
+        "doc_id", "text_md5", "bits", "component_id", "root")
 
 
 def one_per_group(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from millrace.llm import exact_dedup, simhash, suffix_dedup
+from millrace.llm import common, exact_dedup, simhash, suffix_dedup
 from millrace.llm.suffix_sort import suffix_array
 
 SCHEMA = "doc_id long, text string, n int, key1 string, salt int, bits int, first string"
@@ -37,7 +38,9 @@ def fold(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_exact_copies(spark):
+@pytest.mark.parametrize("large", [1000, 15])
+def test_exact_copies(spark, monkeypatch, large):
+    monkeypatch.setattr(common, "LARGE_GROUPS", large)
     rows = made_up_rows()
     got = exact_dedup.duplicate_report(table(spark, rows)).collect()
     groups = defaultdict(list)
@@ -55,6 +58,23 @@ def test_exact_copies(spark):
     assert Counter(fold(r.text) for r in kept.collect()) == Counter(list(groups))
 
 
+def test_rows_of_one_large_group_stay_spread(spark):
+    members = spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, id) key")
+    groups = common.stored(members.groupBy("key").agg(F.count("id").alias("n"), F.max("id").alias("last")), "groups")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = common.join_groups(members, groups, "key", "n", spread_by="id")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert joined.where("last = if(key = -1, 8997, id) and n = if(key = -1, 3000, 1)").count() == 9000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(sizes) > 1 and max(sizes) < 1.5 * np.median(sizes)
+
+
 def fingerprint(spark, text, words):
     tokens = [t for t in re.split("[\x20\x09-\x0d]+", fold(text)) if t]
     if not tokens:
@@ -75,7 +95,9 @@ def components(bits, limit):
     return label
 
 
-def test_near_copies(spark):
+@pytest.mark.parametrize("large", [1000, 15])
+def test_near_copies(spark, monkeypatch, large):
+    monkeypatch.setattr(common, "LARGE_GROUPS", large)
     rows = made_up_rows()
     got = simhash.near_duplicate_groups(table(spark, rows)).collect()
     assert len(got) == len(rows)
