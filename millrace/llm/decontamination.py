@@ -18,9 +18,12 @@ shuffled.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from itertools import chain, repeat
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +32,7 @@ from millrace.llm.common import FOLD_BYTES, stored
 
 WINDOW = 10
 BLOCK_BYTES = 16_000_000
+PAIRS_AT_ONCE = 1_000_000
 
 # Every ASCII byte that is no letter or digit becomes a space.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in FOLD_BYTES)
@@ -40,12 +44,6 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
 
 
-def windows_of(words: list[bytes], size: int) -> list[tuple[bytes, ...]]:
-    if not words:
-        return []
-    return [tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))]
-
-
 def word_rarity(rows: DataFrame, text_col: str, vocabulary: frozenset[bytes]) -> Counter:
     """How often each word of ``vocabulary`` occurs in all rows."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,37 +59,103 @@ def word_rarity(rows: DataFrame, text_col: str, vocabulary: frozenset[bytes]) ->
     return Counter({bytes(r.word): r.n for r in counted.collect()})
 
 
-def prefix_index(items: list[tuple[str, str]], size: int, rarity: Counter) -> dict:
-    """For each prefix word, the windows that it stands for: word offset, words, items."""
-    holders = defaultdict(set)
-    for item, text in items:
-        for window in windows_of(words_of(text), size):
-            holders[window].add(item)
-    index = defaultdict(list)
-    for window, names in holders.items():
-        offset = min(range(len(window)), key=lambda i: (rarity[window[i]], window[i]))
-        index[window[offset]].append((offset, list(window), sorted(names)))
-    return dict(index)
-
-
-def spans_in(words: list[bytes], index: dict) -> list[dict]:
-    """Runs of words covered by windows, one list of runs for each item."""
-    runs: dict[str, list[list[int]]] = defaultdict(list)
-    hits = []
-    for at, word in enumerate(words):
-        if word in index:
-            for offset, window, names in index[word]:
-                first = at - offset
-                last = first + len(window)
-                if first >= 0 and last <= len(words) and words[first:last] == window:
-                    hits.append((first, last, names))
-    for first, last, names in sorted(hits, key=lambda h: h[:2]):
-        for name in names:
-            if runs[name] and first <= runs[name][-1][1]:
-                runs[name][-1][1] = max(last, runs[name][-1][1])
-            else:
-                runs[name].append([first, last])
-    return [{"item": name, "first": a, "last": b} for name, found in runs.items() for a, b in found]
+class Index(NamedTuple):
+    """Benchmark windows by prefix word, in flat arrays of a few bytes for each benchmark word.
+
+    Words are numbered from the rarest to the most frequent in the documents.
+    The windows with prefix word ``w`` are ``first[w]`` to ``first[w + 1]``;
+    window ``i`` is ``words[start[i]:start[i] + length[i]]``, with its prefix
+    word ``offset[i]`` words after its start. It occurs in the items
+    ``holders[held[i]:held[i + 1]]``, which are places in ``names``.
+    """
+
+    numbers: dict[bytes, int]
+    words: np.ndarray
+    first: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    offset: np.ndarray
+    held: np.ndarray
+    holders: np.ndarray
+    names: list[str]
+
+
+def prefix_index(items: list[tuple[str, str]], size: int, rarity: Counter) -> Index:
+    """The distinct windows of ``size`` words of all items, each under its rarest word."""
+    vocabulary = {w for _, text in items for w in words_of(text)}
+    numbers = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (rarity[w], w)))}
+    coded = [np.fromiter(map(numbers.__getitem__, words_of(text)), np.int32) for _, text in items]
+    lengths = np.array([len(c) for c in coded], np.int64)
+    words = np.concatenate([*coded, np.zeros(size, np.int32)])
+    windows = np.where(lengths, np.maximum(1, lengths - size + 1), 0)
+    item = np.repeat(np.arange(len(items), dtype=np.int32), windows)
+    start = np.arange(len(item)) + np.repeat(np.cumsum(lengths) - lengths - np.cumsum(windows) + windows, windows)
+    length = np.minimum(lengths, size)[item].astype(np.int32)
+
+    prefix, offset = words[start], np.zeros(len(item), np.int32)
+    mix = np.zeros(len(item), np.uint64)
+    for k in range(size):
+        inside, word = k < length, words[start + k]
+        mix = np.where(inside, (mix + word.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), mix)
+        rarer = inside & (word < prefix)
+        prefix[rarer], offset[rarer] = word[rarer], k
+
+    # Equal windows become neighbours; the words decide whether neighbours are equal.
+    order = np.lexsort([item, mix, prefix])
+    start, length, offset, item, prefix = (x[order] for x in (start, length, offset, item, prefix))
+    same = np.append(False, length[1:] == length[:-1])[:len(item)]
+    for k in range(size):
+        word = words[start + k]
+        same[1:] &= (word[1:] == word[:-1]) | (k >= length[1:])
+    listed = ~same
+    listed[1:] |= item[1:] != item[:-1]
+    new = ~same
+    held = np.append(np.flatnonzero(new[listed]), listed.sum())
+    first = np.searchsorted(prefix[new], np.arange(len(numbers) + 1))
+    return Index(numbers, words, first, start[new], length[new], offset[new], held, item[listed], [n for n, _ in items])
+
+
+def windows_in(words: np.ndarray, index: Index) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where windows start in ``words`` (numbers, -1 for unknown words), and which they are."""
+    at = np.flatnonzero(words >= 0)
+    below = index.first[words[at]]
+    candidates = index.first[words[at] + 1] - below
+    at, below, candidates = (x[candidates > 0] for x in (at, below, candidates))
+    # Some positions at a time, as a frequent word can be the prefix of many windows.
+    cuts = np.flatnonzero(np.diff(np.cumsum(candidates) // PAIRS_AT_ONCE)) + 1
+    for places, low, n in zip(*(np.split(x, cuts) for x in (at, below, candidates))):
+        window = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+        start = np.repeat(places, n) - index.offset[window]
+        fits = (start >= 0) & (start + index.length[window] <= len(words))
+        start, window = start[fits], window[fits]
+        for k in range(int(index.length.max())):
+            short = k >= index.length[window]
+            equal = short | (words[np.where(short, 0, start + k)] == index.words[index.start[window] + k])
+            start, window = start[equal], window[equal]
+        yield start, window
+
+
+def spans_in(texts: Iterable[str | None], index: Index) -> list[list[dict]]:
+    """For each text the runs of words covered by windows, one list of runs for each item."""
+    # An unknown word after each text keeps windows inside it.
+    coded = [np.fromiter(chain(map(index.numbers.get, words_of(t), repeat(-1)), (-1,)), np.int32) for t in texts]
+    begins = np.cumsum([0, *map(len, coded)])
+    runs: list[dict[str, list[list[int]]]] = [defaultdict(list) for _ in coded]
+    if len(index.start) and coded:
+        for start, window in windows_in(np.concatenate(coded), index):
+            order = np.argsort(start, kind="stable")
+            start, window = start[order], window[order]
+            text = np.searchsorted(begins, start, "right") - 1
+            firsts = start - begins[text]
+            for t, first, last, w in zip(text.tolist(), firsts.tolist(), (firsts + index.length[window]).tolist(), window):
+                for item in index.holders[index.held[w]:index.held[w + 1]]:
+                    own = runs[t][index.names[item]]
+                    if own and first <= own[-1][1]:
+                        own[-1][1] = max(last, own[-1][1])
+                        own[-1][0] = min(first, own[-1][0])
+                    else:
+                        own.append([first, last])
+    return [[{"item": name, "first": a, "last": b} for name, found in own.items() for a, b in found] for own in runs]
 
 
 def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str, str]]]:
@@ -108,7 +172,7 @@ def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[l
 def _spans_function(held):
     @F.pandas_udf(SPANS)
     def spans(texts: pd.Series) -> pd.Series:
-        return pd.Series([spans_in(words_of(t), held.value) for t in texts], dtype=object)
+        return pd.Series(spans_in(texts, held.value), dtype=object)
 
     return spans
 

@@ -1,9 +1,11 @@
 """Packing, sharding, archives, notices, benchmark passages, quality and text scores."""
 
 import os
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
@@ -127,12 +129,14 @@ def test_license_notices_name_the_version_that_fits_best(spark):
                    **{100 + i: {"GPL-2.0"} for i in range(20)}}
 
 
-@pytest.mark.parametrize("block", [16_000_000, 200])
-def test_benchmark_passages(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, pairs", [(16_000_000, 1_000_000), (200, 3)])
+def test_benchmark_passages(spark, monkeypatch, block, pairs):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+    monkeypatch.setattr(decontamination, "PAIRS_AT_ONCE", pairs)
     rng = random.Random(8)
     prose = lambda n: [rng.choice("abcdefgh") + str(rng.randrange(6)) for _ in range(n)]
     items = [(i, " ".join(prose(rng.randrange(1, 30)))) for i in range(12)] + [(50, None), (51, ""), (52, "Only, Three-words")]
+    items += [(60, items[3][1] + " more"), (61, "again " * 25), (62, items[3][1]), (None, "no id")]
     rows = ODD + [(20 + i, " ".join(prose(9) + items[i % 12][1].upper().split()[:15] + prose(5))) for i in range(30)]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     expected = Counter()
@@ -145,13 +149,27 @@ def test_benchmark_passages(spark, monkeypatch, block):
                     if own[at:at + len(window)] == window:
                         hit |= set(range(at, at + len(window)))
                         found.add(item)
-        expected[i, len(own), len(hit), len(found), bool(hit)] += 1
+        names = ",".join(sorted("" if item is None else str(item) for item in found))
+        expected[i, len(own), len(hit), len(found), sha256(names.encode()).hexdigest(), bool(hit)] += 1
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = decontamination.contamination_report(table(spark, rows), benchmark).collect()
-    assert Counter((r.doc_id, r.n_words, r.n_hit, r.n_items, r.contaminated) for r in got) == expected
+    assert Counter((r.doc_id, r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in got) == expected
     clean = decontamination.without_contaminated(table(spark, rows), benchmark)
     assert clean.columns == table(spark, []).columns
     assert clean.count() == sum(n for key, n in expected.items() if not key[-1])
+    for docs, known in ((table(spark, []), benchmark), (table(spark, ODD), benchmark.limit(0))):
+        report = decontamination.contamination_report(docs, known).collect()
+        assert len(report) == docs.count() and not any(r.contaminated for r in report)
+
+
+def test_benchmark_index_is_small():
+    rng = random.Random(14)
+    words = [f"word{i}" for i in range(20_000)]
+    items = [(str(i), " ".join(rng.choices(words, k=200))) for i in range(1000)]
+    index = decontamination.prefix_index(items, 10, Counter())
+    assert len(index.start) == 191 * 1000
+    # Without the vocabulary, a window takes less than 50 bytes.
+    assert len(pickle.dumps(index._replace(numbers={}))) < 50 * len(index.start)
 
 
 def test_quality_on_held_out_documents(spark, mid_dir):
