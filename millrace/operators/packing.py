@@ -89,24 +89,54 @@ def global_positions(df: DataFrame, order_by: list, value: str,
         (F.col("_base_before") + F.col("_before")).alias("before"))
 
 
+def _numbers_within_runs(group: str):
+    """Per partition, sorted by ``group``: each row's number among the rows of its group there."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+        chunk = TaskContext.get().partitionId()
+        last, seen = None, 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            values = batch.column(group)
+            codes = values.dictionary_encode("encode").indices.to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(np.diff(codes, prepend=-1))
+            number = np.arange(1, n + 1) - np.repeat(starts, np.diff(starts, append=n))
+            if seen and values[0].as_py() == last:
+                number[:starts[1] if len(starts) > 1 else n] += seen
+            last, seen = values[-1].as_py(), int(number[-1])
+            yield pa.RecordBatch.from_arrays(
+                batch.columns + [pa.array(np.full(n, chunk, dtype="int64")), pa.array(number)],
+                names=batch.schema.names + ["_chunk", "_number"])
+    return run
+
+
 def number_within_groups(df: DataFrame, group: str, order_by: list,
                          materialize: Callable[[DataFrame], DataFrame], name: str = "position",
                          partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... within each ``group`` in ``order_by`` order.
 
-    One global range sort on (group, order) numbers every row; a row's number
-    within its group is its global number minus the group's first. A group
-    holding a third of all rows is spread over many range partitions, the
-    first number per group is a partial aggregate, and no task holds a whole
-    group. ``order_by`` must break every tie within a group.
+    Rows are range-partitioned and sorted by (group, order), and numbered within
+    each partition. Only a partition's first group can begin in an earlier one;
+    its numbers go up by the rows it has there, which one row per partition
+    tells. No task holds a whole large group. ``order_by`` must break every tie
+    within a group. The result is sorted by group and number.
     """
-    with_one = df.withColumn("_one", F.lit(1).cast("long"))
-    numbered = global_positions(with_one, [F.col(group).asc(), *order_by], "_one", materialize,
-                                partitions)
-    firsts = numbered.groupBy(group).agg(F.min("idx").alias("_first"))
-    return (numbered.join(firsts, group)
-            .withColumn(name, (F.col("idx") - F.col("_first") + 1).cast("int"))
-            .select(*df.columns, name))
+    order = [F.col(group).asc(), *order_by]
+    parts = (df.repartitionByRange(partitions, *order) if partitions
+             else df.repartitionByRange(*order)).sortWithinPartitions(*order)
+    schema = T.StructType(parts.schema.fields + [
+        T.StructField("_chunk", T.LongType()), T.StructField("_number", T.LongType())])
+    local = materialize(parts.mapInArrow(_numbers_within_runs(group), schema))
+    ends = (local.groupBy("_chunk").agg(F.max(F.struct(F.col(group).alias("_group"), "_number")).alias("_end"))
+            .select("_chunk", "_end.*"))
+    so_far = Window.partitionBy("_group").orderBy("_chunk")
+    earlier = ends.select(F.lead("_chunk").over(Window.orderBy("_chunk")).alias("_next"), "_group",
+                          F.sum("_number").over(so_far).alias("_earlier"))
+    continued = (local["_chunk"] == earlier["_next"]) & local[group].eqNullSafe(earlier["_group"])
+    return local.join(F.broadcast(earlier), continued, "left").select(
+        *[local[c] for c in df.columns], (local["_number"] + F.coalesce("_earlier", F.lit(0))).cast("int").alias(name))
 
 
 def _exit_finder():

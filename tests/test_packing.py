@@ -75,9 +75,10 @@ def test_numbering_within_a_hot_group(spark):
     rows = [("HOT" if i % 3 == 0 else f"o{i % 50}", f"p{rng.randrange(5)}", rng.choice(values), i)
             for i in range(1500)]
     df = spark.createDataFrame(rows, "order_id string, product_id string, amount double, n long")
-    got = {r.n: r.position for r in number_within_groups(
-        df, "order_id", [F.col("amount").desc(), F.col("product_id"), F.col("n")],
-        cut_lineage, partitions=6).collect()}
+    numbered = number_within_groups(df, "order_id", [F.col("amount").desc(), F.col("product_id"), F.col("n")],
+                                    cut_lineage, partitions=6).collect()
+    assert [(r.order_id, r.position) for r in numbered] == sorted((r.order_id, r.position) for r in numbered)
+    got = {r.n: r.position for r in numbered}
 
     def key(row):
         amount = row[2]
