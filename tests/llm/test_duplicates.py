@@ -188,3 +188,10 @@ def test_empty_tables(spark):
     assert exact_dedup.duplicate_report(none).count() == 0
     assert simhash.near_duplicate_groups(none).count() == 0
     assert suffix_dedup.without_repeats(none).count() == 0
+
+
+def test_close_links_never_broadcasts_the_table_of_keys(spark, tmp_path):
+    # A small file, so that every estimate made from its size is small too.
+    spark.range(1000).select(F.xxhash64("id").alias("bits")).write.parquet(f"{tmp_path}/bits")
+    links = simhash.close_links(spark.read.parquet(f"{tmp_path}/bits"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
