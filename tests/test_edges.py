@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from millrace.functions.routing import hash_shard, text_hash
+from millrace.functions.text import base_name
 from millrace.sources.lines import read_text_lines
 from millrace.sources.rules import parse_flow, parse_shop
 from millrace.sources.tables import read_tab_table
@@ -54,6 +55,17 @@ def test_offsets_in_compressed_files(spark, scratch):
                       *[("short.log.gz", i) for i in (0, 16, 32, 48)]]
 
 
+def test_file_names_are_decoded_once_for_each_split(spark, scratch):
+    with open(f"{scratch}/a b.log", "w", encoding="utf-8") as f:
+        f.write("one\ntwo\n")
+    lines = read_text_lines(spark, scratch).withColumn("name", base_name(F.col("path")))
+    found = lines.join(spark.createDataFrame([("a b.log", 1)], "name string, n int"), "name")
+    assert sorted(r.line for r in found.collect()) == ["one", "two"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    decoding = [step.lstrip(" :+-") for step in plan if "UrlCodec" in step]
+    assert len(decoding) == 1 and decoding[0].startswith("Aggregate [uri")
+
+
 def test_adjacent_tabs_make_an_empty_field(spark, scratch):
     os.makedirs(f"{scratch}/shop")
     with open(f"{scratch}/shop/catalog.txt", "w", encoding="utf-8") as f:
