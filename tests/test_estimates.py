@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from millrace.operators.similarity import similar_pairs
+from millrace.operators.similarity import candidate_pairs, similar_pairs
 from millrace.operators.sketches import heavy_hitters
 from millrace.plans import access, feeds, files, models, orders, shop, traffic
 
@@ -187,3 +188,15 @@ def test_similar_pairs_across_size_classes(spark):
               if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8}
     got = {(r.cid_a, r.cid_b) for r in similar_pairs(df, 0.8).collect()}
     assert wanted and got == wanted
+
+
+def test_texts_that_share_some_shingles_are_not_stored_as_pairs(spark):
+    # Made-up contents: a common part and a part of their own; the last is the first with one line added.
+    common = " ".join(f"token{i}" for i in range(300))
+    texts = [common + "".join(hashlib.sha512(f"{i}-{j}".encode()).hexdigest() for j in range(6)) for i in range(40)]
+    texts.append(texts[0] + "one more line")
+    contents = spark.createDataFrame([(f"{i:02d}", t.encode()) for i, t in enumerate(texts)], "cid string, content binary")
+    pairs = {tuple(r) for r in candidate_pairs(contents, 0.8).collect()}
+    assert ("00", "40") in pairs
+    # 41 texts have 820 pairs, and about 330 of them share a band.
+    assert len(pairs) < 200
