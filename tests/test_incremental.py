@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from millrace.plans import incremental, traffic
-from millrace.sinks.runs import runs
+from millrace.sinks.runs import commit_files, runs
 from millrace.sources.lines import read_landed_lines
 from tests.conftest import assert_same_rows, rows_of, sql_rows
 
@@ -45,3 +45,27 @@ def test_uncommitted_run_is_ignored_after_a_crash(spark, small_dir, scratch):
     assert not incremental.update_traffic_totals(spark, root, lines, newest - dt.timedelta(days=1))
     assert_same_rows(rows_of(incremental.stored_traffic_totals(spark, root)),
                      sql_rows(small_dir, traffic.TRAFFIC_TOTALS_SQL))
+
+
+def test_a_look_at_a_longer_run_log_takes_no_more_calls(spark, scratch, monkeypatch):
+    client = spark.sparkContext._gateway._gateway_client
+    send, sent = client.send_command, []
+
+    def count(command, *args, **kwargs):
+        # Garbage collection sends "m" commands at any time.
+        if not command.startswith("m"):
+            sent.append(command)
+        return send(command, *args, **kwargs)
+
+    calls = []
+    for more in (2, 5):
+        for _ in range(more):
+            commit_files(spark, scratch, lambda path: None, {"kind": "delta"})
+        runs(spark, scratch)
+        with monkeypatch.context() as patch:
+            patch.setattr(client, "send_command", count)
+            sent.clear()
+            found = runs(spark, scratch)
+            calls.append(len(sent))
+    assert [r.number for r in found] == list(range(1, 8))
+    assert calls[0] == calls[1]
