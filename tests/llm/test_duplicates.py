@@ -195,3 +195,10 @@ def test_close_links_never_broadcasts_the_table_of_keys(spark, tmp_path):
     spark.range(1000).select(F.xxhash64("id").alias("bits")).write.parquet(f"{tmp_path}/bits")
     links = simhash.close_links(spark.read.parquet(f"{tmp_path}/bits"))
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_join_groups_broadcasts_only_the_large_groups(spark, tmp_path):
+    members = spark.range(1000).selectExpr("id", "id % 500 key")
+    members.groupBy("key").agg(F.count("id").alias("n")).write.parquet(f"{tmp_path}/groups")
+    joined = common.join_groups(members, spark.read.parquet(f"{tmp_path}/groups"), "key", "n", spread_by="id")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") == 1
