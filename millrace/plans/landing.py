ingest_landed_files: read, parse and deal out the new lines once per run

Symptom: Loading landed files month by month read each feed many times, and the plans grew until the driver passed 1500 MB.
Evidence: On 0.07 GB of feeds (5.1 million lines, five runs) Spark read 175.5 million rows and wrote 730 MB of shuffle (1195 MB read). The ledger, the typed rows and the quarantine each looked up the new files, joined and parsed the lines again, and the ledger worked out the files' contents twice.
Fix: A run first lists its new files from two columns. Their lines are then parsed once, dealt out by place in the file, and kept on the executors' disks until the run is committed; file contents are worked out once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2613 -> 1821 s, shuffle 7.28 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 10.80 -> 16.08 GB, longest task 14 -> 2 s, peak JVM execution memory of a task 1310 -> 411 MB; at 6 GB of input CPU 8365 -> 5282 s, shuffle 43.63 -> 12.44 GB, spill 0.00 -> 0.00 GB, read 64.33 -> 107.24 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 1411 -> 442 MB; with hot keys, at 1 GB of input CPU 2110 -> 2134 s, shuffle 7.28 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 10.80 -> 15.78 GB, longest task 12 -> 2 s, peak JVM execution memory of a task 1310 -> 411 MB.

@@ -10,6 +10,7 @@ repeat an earlier file are in the ledger but not loaded.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 
 from millrace.plans.ingest import FILE_LINE_COUNTS_SQL, REDELIVERED_FILES_SQL, file_contents, line_counts, quarantine
 from millrace.plans.incremental import month_end_cutoffs
-from millrace.session import cut_lineage, scratch_path
+from millrace.session import computed_once, cut_lineage, scratch_path
 from millrace.sinks.runs import commit_run, read_part, runs
 from millrace.sources.lines import LINE_TABLES, read_landed_lines
 from millrace.sources.rules import (
     ACCESS_COLUMNS,
     AMOUNT_COLUMNS,
     FLOW_COLUMNS,
+    LINE_KEY,
     PARSERS,
     SHOP_COLUMNS,
     valid_rows,
@@ -38,27 +40,57 @@ LEDGER_SCHEMA = ("source string, file_name string, landed_at timestamp_ntz, line
 QUARANTINE_SCHEMA = "source string, file_name string, byte_offset bigint, line string, reason string"
 
 
-def _typed(lines: DataFrame, source: str) -> DataFrame:
-    return valid_rows(PARSERS[source](lines), TYPED_COLUMNS[source])
+def _typed(parsed: DataFrame, source: str) -> DataFrame:
+    return valid_rows(parsed, TYPED_COLUMNS[source])
 
 
-def _landed_files(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Every file of ``feeds`` with its landing time, line counts and content sums."""
-    parts = [file_contents(lines.withColumn("source", F.lit(source)), ("source",)).drop("landed_at").join(
-        line_counts(lines, source).select("file_name", "landed_at", "invalid_lines"), "file_name")
-        for source, lines in feeds.items()]
-    return reduce(DataFrame.unionByName, parts)
+def _landed_after(lines: DataFrame, previous: str) -> DataFrame:
+    return lines.where(F.col("landed_at") > F.lit(previous).cast("timestamp_ntz")) if previous else lines
 
 
-def _new_files(lines: DataFrame, known: DataFrame, previous: str, limit: str) -> DataFrame:
-    """All lines of the files whose first line landed after ``previous`` and up to ``limit``, with ``first_landed``.
+def _new_files(lines: DataFrame, source: str, known: DataFrame, previous: str, limit: str) -> DataFrame:
+    """The files whose first line landed after ``previous`` and up to ``limit``, with the time of that line.
 
     Later lines of a file that an earlier run handled don't make it a new one.
     """
+    unknown = _landed_after(lines, previous).where(F.col("landed_at") <= F.lit(limit).cast("timestamp_ntz"))
     if previous:
-        lines = lines.where(F.col("landed_at") > F.lit(previous).cast("timestamp_ntz")).join(known, "file_name", "left_anti")
-    first = lines.groupBy("file_name").agg(F.min("landed_at").alias("first_landed"))
-    return lines.join(first.where(F.col("first_landed") <= F.lit(limit).cast("timestamp_ntz")), "file_name")
+        unknown = unknown.join(known.where(F.col("source") == source), "file_name", "left_anti")
+    return unknown.groupBy("file_name").agg(F.min("landed_at").alias("landed_at")).select(
+        F.lit(source).alias("source"), "file_name", "landed_at")
+
+
+def _new_lines(lines: DataFrame, source: str, files: DataFrame, previous: str) -> DataFrame:
+    """All lines of the new ``files``, parsed.
+
+    They are dealt out by their place in the files, by which every later step
+    removes repeated rows, so none of these steps moves the lines again.
+    """
+    names = files.where(F.col("source") == source).select("file_name")
+    return PARSERS[source](_landed_after(lines, previous).join(names, "file_name", "left_semi").repartition(*LINE_KEY))
+
+
+def _landed_files(feeds: dict[str, DataFrame], files: DataFrame) -> DataFrame:
+    """Every one of the new ``files`` with its landing time, line counts and content sums."""
+    parts = []
+    for source, parsed in feeds.items():
+        # A file lands as a whole with its first line.
+        parsed = parsed.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+        parts.append(file_contents(parsed.withColumn("source", F.lit(source)), ("source",)).drop("landed_at").join(
+            line_counts(parsed, source).select("file_name", "invalid_lines"), "file_name"))
+    return reduce(DataFrame.unionByName, parts).join(files, ["source", "file_name"])
+
+
+def _ledger(fresh: DataFrame, known: DataFrame) -> DataFrame:
+    """Ledger rows of ``fresh`` files; a copy names the first file with its content, here or in ``known``."""
+    first = F.min(F.struct("landed_at", "file_name"))
+    originals = fresh.select(*CONTENT, "landed_at", "file_name").unionByName(
+        known.select(*CONTENT, "landed_at", "file_name")).groupBy(*CONTENT).agg(first.alias("first"))
+    original = F.col("first.file_name")
+    return fresh.join(originals, CONTENT).select(
+        "source", "file_name", "landed_at", "lines", F.col("s1").cast("decimal(30,0)").alias("s1"),
+        F.col("s2").cast("decimal(30,0)").alias("s2"), "invalid_lines",
+        F.when(original != F.col("file_name"), original).alias("original_file"))
 
 
 def ingest_files(spark: SparkSession, root: str, feeds: dict[str, DataFrame], cutoff: dt.datetime) -> bool:
@@ -72,31 +104,28 @@ def ingest_files(spark: SparkSession, root: str, feeds: dict[str, DataFrame], cu
     if limit <= previous:
         return False
     known = read_part(spark, root, "ledger", LEDGER_SCHEMA)
-    feeds = {source: _new_files(lines, known.where(F.col("source") == source), previous, limit) for source, lines in feeds.items()}
-    fresh = _landed_files({source: lines.withColumn("landed_at", F.col("first_landed")) for source, lines in feeds.items()})
-    first = F.min(F.struct("landed_at", "file_name"))
-    originals = fresh.select(*CONTENT, "landed_at", "file_name").unionByName(
-        known.select(*CONTENT, "landed_at", "file_name")).groupBy(*CONTENT).agg(first.alias("first"))
-    original = F.col("first.file_name")
-    ledger = cut_lineage(fresh.join(originals, CONTENT).select(
-        "source", "file_name", "landed_at", "lines", F.col("s1").cast("decimal(30,0)").alias("s1"),
-        F.col("s2").cast("decimal(30,0)").alias("s2"), "invalid_lines",
-        F.when(original != F.col("file_name"), original).alias("original_file")))
-    parts, invalid = {"ledger": ledger}, []
-    for source, lines in feeds.items():
-        loaded = ledger.where((F.col("source") == source) & F.col("original_file").isNull()).select("file_name")
-        lines = lines.join(loaded, "file_name", "left_semi")
-        parts[source] = _typed(lines, source)
-        invalid.append(quarantine(lines, source))
-    parts["quarantine"] = reduce(DataFrame.unionByName, invalid)
-    commit_run(spark, root, parts, {"cutoff": limit})
+    files = cut_lineage(reduce(DataFrame.unionByName, [
+        _new_files(lines, source, known, previous, limit) for source, lines in feeds.items()]))
+    with ExitStack() as held:
+        feeds = {source: held.enter_context(computed_once(_new_lines(lines, source, files, previous)))
+                 for source, lines in feeds.items()}
+        fresh = cut_lineage(_landed_files(feeds, files))
+        ledger = cut_lineage(_ledger(fresh, known))
+        parts, invalid = {"ledger": ledger}, []
+        for source, parsed in feeds.items():
+            loaded = ledger.where((F.col("source") == source) & F.col("original_file").isNull()).select("file_name")
+            parsed = parsed.join(loaded, "file_name", "left_semi")
+            parts[source] = _typed(parsed, source)
+            invalid.append(quarantine(parsed, source))
+        parts["quarantine"] = reduce(DataFrame.unionByName, invalid)
+        commit_run(spark, root, parts, {"cutoff": limit})
     return True
 
 
 def loaded_rows(spark: SparkSession, root: str, source: str) -> DataFrame:
     """The typed rows of one feed from all loaded files."""
     no_lines = spark.createDataFrame([], "file_name string, byte_offset bigint, landed_at timestamp_ntz, line string")
-    return read_part(spark, root, source, _typed(no_lines, source).schema)
+    return read_part(spark, root, source, _typed(PARSERS[source](no_lines), source).schema)
 
 
 def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
