@@ -32,10 +32,9 @@ def daily_peaks(intervals: DataFrame, key: str, opened: str, closed: str) -> Dat
     carried = midnights.join(daily, [key, "day"], "left").select(
         key, F.col("day").cast("timestamp_ntz").alias("at"), F.coalesce(F.sum("change").over(before), F.lit(0)).alias("change"),
         F.lit(0).cast("long").alias("started"))
-    # What was open before midnight enters the day's sum with its first second.
-    seconds = points.unionByName(carried).groupBy(key, "at").agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
-    seconds = seconds.withColumn("day", day_of(F.col("at")))
-    so_far = Window.partitionBy(key, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seconds = points.unionByName(carried).withColumn("day", day_of(F.col("at")))
+    # A range takes in all rows of a second, so what was open before midnight counts in the day's first second.
+    so_far = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     highest = F.min(F.struct((-F.col("open")).alias("less"), "at"))
     return (seconds.withColumn("open", F.sum("change").over(so_far)).groupBy(key, "day")
             .agg(F.sum("started").alias("started"), highest.alias("top")).where("top.less < 0")

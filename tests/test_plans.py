@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from millrace.operators.intervals import daily_peaks
+from millrace.operators.sessions import sessionize
 from millrace.plans import access, blocks, ingest, traffic
 
 
@@ -38,6 +40,14 @@ def test_sessions_reduce_lines_before_they_meet_by_phone(spark, small_dir):
     assert all("event_time" not in keys for keys in later)
 
 
+def test_rows_of_sessions_and_peaks_move_twice(spark):
+    intervals = spark.createDataFrame([], "k string, s timestamp_ntz, e timestamp_ntz")
+    assert len(hash_exchanges(plan_text(sessionize(intervals, "k", "s", 1800)))) == 2
+    # Seconds are added up before the plan that is left, so one move by day remains for them.
+    by_second = [keys for keys in hash_exchanges(plan_text(daily_peaks(intervals, "k", "s", "e"))) if "at#" in keys]
+    assert by_second == []
+
+
 def test_redelivered_files_read_each_feed_once(spark, small_dir):
     assert plan_text(ingest.redelivered_files(spark, small_dir)).count("FileScan") == 4
 

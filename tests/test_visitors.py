@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.intervals import daily_peaks
+from millrace.operators.sessions import sessionize
 from millrace.plans import access, subscribers, visitors
 from millrace.plans.access import PAGE_REQUESTS_CTE
 from millrace.plans.ingest import ACCESS_CTE
@@ -50,6 +51,23 @@ def test_peaks_equal_brute_force(spark):
     assert got == want and ("b", dt.date(2026, 10, 2)) not in got
 
 
+def test_sessions_equal_a_walk_through_the_times(spark):
+    # Made-up times, some without a phone, repeated or missing, many exactly the gap or a second more apart.
+    rng, at, rows = random.Random(5), dt.datetime(1969, 12, 31, 20), []
+    for _ in range(300):
+        at += dt.timedelta(seconds=rng.choice((0, 1, 900, 1799, 1800, 1801, 4000)))
+        rows.append((rng.choice(("a", "a", "a", None)), at, rng.randrange(9)))
+    want, last = [], {}
+    for phone, at, flow in rows:
+        if phone in last and (at - last[phone][2]).total_seconds() <= 1800:
+            last[phone][2:] = [at, last[phone][3] + 1, last[phone][4] + flow]
+        else:
+            last[phone] = [phone, at, at, 1, flow]
+            want.append(last[phone])
+    df = spark.createDataFrame([*rows, ("a", None, 1), ("b", None, 1)], "phone string, at timestamp_ntz, flow long")
+    assert rows_of(sessionize(df, "phone", "at", 1800, ["flow"])) == sorted(map(tuple, want), key=repr)
+
+
 def exact_visitors(base: str) -> list[tuple]:
     return sql_rows(base, f"""WITH {ACCESS_CTE}, visits AS (
         SELECT ip, CAST(event_time AS DATE) AS day FROM access_valid WHERE event_time IS NOT NULL)
