@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from millrace.plans.ingest import SHOP_CTE
 from millrace.plans.shop import PRODUCT_VALUES
 from millrace.plans.traffic import phone_totals
-from millrace.session import scratch_path
+from millrace.session import computed_once, scratch_path
 from millrace.sinks.runs import commit_run, compact_parts, live_runs, read_part, runs
 from millrace.sources.lines import read_landed_lines
 from millrace.sources.rules import (
@@ -86,13 +86,15 @@ def update_traffic_totals(spark: SparkSession, root: str, lines: DataFrame,
     batch = lines.where(F.col("landed_at") <= _ntz(cutoff))
     if previous is not None:
         batch = batch.where(F.col("landed_at") > _ntz(previous))
-    parsed = parse_flow(batch)
-    parts = {
-        "totals": phone_totals(valid_rows(parsed, FLOW_COLUMNS)),
-        "files": batch.select("file_name", "landed_at").distinct(),
-        "quarantine": invalid_rows(parsed),
-    }
-    commit_run(spark, root, parts, {"cutoff": cutoff.isoformat()})
+    # All three parts read the parsed batch, in which only invalid lines keep their text.
+    parsed = parse_flow(batch).withColumn("line", F.when(F.col("reason_code") > 0, F.col("line")))
+    with computed_once(parsed) as parsed:
+        parts = {
+            "totals": phone_totals(valid_rows(parsed, FLOW_COLUMNS)),
+            "files": parsed.select("file_name", "landed_at").distinct(),
+            "quarantine": invalid_rows(parsed.where(F.col("reason_code") > 0)),
+        }
+        commit_run(spark, root, parts, {"cutoff": cutoff.isoformat()})
     if _deltas_since_base(spark, root) > COMPACT_AFTER:
         _compact(spark, root, "totals", TOTALS_SCHEMA, merged_totals, {"cutoff": cutoff.isoformat()})
     return True
